@@ -197,3 +197,80 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
         F.col("probRecuperacao").alias("prob_recuperacao"),
         F.col("cod_fase_cobranca").cast("int"),
         F.col("flag_saldo_negativo"))
+
+
+#: Reference SQL (DuckDB dialect) for the star schema over the raw feeds
+#: registered as views under their names.  It defines the dimensions and the
+#: fact by brute force (global windows, materialised joins) and is the common
+#: prefix of the reference SQL of the reports.
+WAREHOUSE_CTES_SQL = r"""
+WITH
+tdim AS (
+  SELECT CAST(row_number() OVER (ORDER BY file_line) AS INTEGER) AS id_natureza_sk,
+         idNaturezadivida AS id_natureza_nk, nomnaturezadivida AS nome_natureza
+  FROM (SELECT *, row_number() OVER (PARTITION BY idNaturezadivida ORDER BY file_line) AS rn
+        FROM debt_types) WHERE rn = 1),
+sdim AS (
+  SELECT CAST(row_number() OVER (ORDER BY file_line) AS INTEGER) AS id_situacao_sk,
+         codSituacaoCDA AS cod_situacao_nk, nomSituacaoCDA AS nome_situacao
+  FROM (SELECT *, row_number() OVER (PARTITION BY codSituacaoCDA ORDER BY file_line) AS rn
+        FROM debt_statuses) WHERE rn = 1),
+master AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY idpessoa ORDER BY rk, file_line) AS rn FROM (
+      SELECT idpessoa, 'people' AS origem, descNome, numcpf, CAST(NULL AS BIGINT) AS numCNPJ,
+             file_line, 0 AS rk FROM people
+      UNION ALL
+      SELECT idpessoa, 'companies', descNome, CAST(NULL AS BIGINT), numCNPJ, file_line, 1
+      FROM companies)) WHERE rn = 1),
+linked AS (SELECT idPessoa, min(file_line) AS first_line FROM debtor_links GROUP BY idPessoa),
+ddim AS (
+  SELECT CAST(row_number() OVER (ORDER BY l.first_line) AS INTEGER) AS id_devedor_sk,
+         l.idPessoa AS id_pessoa_nk,
+         coalesce(m.descNome, 'Não Identificado') AS nome,
+         CAST(coalesce(m.numcpf, m.numCNPJ) AS VARCHAR) AS documento,
+         CASE WHEN m.numcpf IS NOT NULL THEN 'PF' ELSE 'PJ' END AS tipo_pessoa
+  FROM linked l LEFT JOIN master m ON l.idPessoa = m.idpessoa),
+pdebts AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(trim(datCadastramento),
+              '\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+          AND year(try_strptime(substr(trim(datCadastramento), 1, 10), '%Y-%m-%d')) BETWEEN 1678 AND 2261
+         THEN CAST(try_strptime(substr(trim(datCadastramento), 1, 10), '%Y-%m-%d') AS DATE) END AS data_cadastro,
+    CASE WHEN regexp_full_match(trim(DatSituacao),
+              '\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+          AND year(try_strptime(substr(trim(DatSituacao), 1, 10), '%Y-%m-%d')) BETWEEN 1678 AND 2261
+         THEN CAST(try_strptime(substr(trim(DatSituacao), 1, 10), '%Y-%m-%d') AS DATE) END AS data_situacao
+  FROM debts),
+fact AS (
+  SELECT row_number() OVER (ORDER BY d.file_line, s.file_line, l.file_line) AS id_divida_ativa,
+    d.numCDA AS num_cda_nk,
+    CASE WHEN l.numCDA IS NULL OR l.idPessoa IS NULL
+         THEN (SELECT max(id_devedor_sk) FROM ddim WHERE id_pessoa_nk IS NULL)
+         ELSE dd.id_devedor_sk END AS id_devedor_sk,
+    t.id_natureza_sk, st.id_situacao_sk,
+    coalesce(CAST(strftime(d.data_cadastro, '%Y%m%d') AS INTEGER), -1) AS id_tempo_cadastro_sk,
+    d.anoInscricao AS ano_inscricao,
+    CAST(CAST(d.ValSaldo AS VARCHAR) AS DECIMAL(18,2)) AS valor_saldo,
+    s.probRecuperacao AS prob_recuperacao,
+    d.codFaseCobranca AS cod_fase_cobranca,
+    coalesce(d.ValSaldo < 0, false) AS flag_saldo_negativo
+  FROM pdebts d
+  LEFT JOIN recovery_scores s ON s.numCDA = d.numCDA
+  LEFT JOIN debtor_links l ON l.numCDA = d.numCDA
+  LEFT JOIN ddim dd ON dd.id_pessoa_nk = l.idPessoa
+  LEFT JOIN tdim t ON t.id_natureza_nk = d.idNaturezaDivida
+  LEFT JOIN sdim st ON st.cod_situacao_nk = d.codSituacaoCDA),
+categorised AS (
+  SELECT f.*, t.nome_natureza,
+    CASE WHEN lower(t.nome_natureza) LIKE 'iptu%' THEN 'IPTU'
+         WHEN lower(t.nome_natureza) LIKE 'iss%' THEN 'ISS'
+         WHEN lower(t.nome_natureza) LIKE '%multa%' THEN 'Multas'
+         WHEN lower(t.nome_natureza) LIKE 'itbi%' THEN 'ITBI'
+         WHEN lower(t.nome_natureza) LIKE '%taxa%' THEN 'Taxas'
+         ELSE 'Outros' END AS categoria
+  FROM fact f JOIN tdim t ON f.id_natureza_sk = t.id_natureza_sk)
+"""
+
+#: Reference SQL of the debt fact.
+DEBT_FACT_SQL = WAREHOUSE_CTES_SQL + "SELECT * FROM fact"
