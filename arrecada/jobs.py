@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrecada.plans import dimensions, fact, reports
+from arrecada.plans import curves, dimensions, fact, reports
 from arrecada.sources.feeds import read_feeds
 
 
@@ -58,8 +58,8 @@ def debt_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return fact.debt_fact(spark, read_feeds(spark, feeds_dir))
 
 
-def _report(name: str):
-    plan = getattr(reports, name)
+def _report(name: str, module=reports):
+    plan = getattr(module, name)
 
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
         return plan(spark, read_feeds(spark, feeds_dir))
@@ -88,3 +88,9 @@ recovery_score_calibration = _report("recovery_score_calibration")
 expected_recovery_by_type = _report("expected_recovery_by_type")
 registrations_by_month = _report("registrations_by_month")
 registrations_by_weekday = _report("registrations_by_weekday")
+full_balance_curve = _report("full_balance_curve", curves)
+cumulative_balance_curve = _report("cumulative_balance_curve", curves)
+gini_by_category = _report("gini_by_category", curves)
+top_share_by_category = _report("top_share_by_category", curves)
+approx_balance_quantiles_by_category = _report("approx_balance_quantiles_by_category", curves)
+approx_balance_curve = _report("approx_balance_curve", curves)

@@ -86,19 +86,19 @@ def exclusive_prefix_sum(df: DataFrame, order: str, value: str, out: str,
     totals = ranged.groupBy(*keys).agg(F.sum(value).alias("_range_total"))
     earlier = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy(rng)
     totals = totals.withColumn(
-        "_before", F.coalesce(F.sum("_range_total").over(
+        "_range_before", F.coalesce(F.sum("_range_total").over(
             earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     extra = []
     if group_total:
         whole = Window.partitionBy(*groups) if groups else Window.partitionBy()
         totals = totals.withColumn(group_total, F.sum("_range_total").over(whole))
         extra = [group_total]
-    totals = totals.select(*keys, "_before", *extra)
+    totals = totals.select(*keys, "_range_before", *extra)
     if not groups:
         totals = F.broadcast(totals)  # one row per range: bounded by MAX_RANGES
     joined = _null_safe_join(ranged, totals, keys)
-    return (joined.withColumn(out, F.col("_before") + F.col("_inside"))
-            .drop("_before", "_inside", rng))
+    return (joined.withColumn(out, F.col("_range_before") + F.col("_inside"))
+            .drop("_range_before", "_inside", rng))
 
 
 def dense_number(df: DataFrame, order: str, out: str, rows_hint: int | None = None,
