@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrecada.plans import curves, dimensions, fact, reports
+from arrecada.plans import curves, debtors, dimensions, fact, reports
 from arrecada.sources.feeds import read_feeds
 
 
@@ -94,3 +94,20 @@ gini_by_category = _report("gini_by_category", curves)
 top_share_by_category = _report("top_share_by_category", curves)
 approx_balance_quantiles_by_category = _report("approx_balance_quantiles_by_category", curves)
 approx_balance_curve = _report("approx_balance_curve", curves)
+person_type_breakdown = _report("person_type_breakdown", debtors)
+debtor_portfolio_summary = _report("debtor_portfolio_summary", debtors)
+top_debtors_by_balance = _report("top_debtors_by_balance", debtors)
+certificates_of_debtor = _report("certificates_of_debtor", debtors)
+approx_distinct_debtors_by_type = _report("approx_distinct_debtors_by_type", debtors)
+co_debtor_groups = _report("co_debtor_groups", debtors)
+debtor_group_exposure = _report("debtor_group_exposure", debtors)
+
+
+def co_debtor_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Distinct debtors and link rows per certificate."""
+    return debtors.co_debtor_counts(read_feeds(spark, feeds_dir))
+
+
+def shared_document_debtors(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Documents held by several debtor members."""
+    return debtors.shared_document_debtors(read_feeds(spark, feeds_dir))
