@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrecada.plans import curves, debtors, dimensions, fact, reports
+from arrecada.plans import curves, debtors, dimensions, fact, reports, search
 from arrecada.sources.feeds import read_feeds
 
 
@@ -111,3 +111,10 @@ def co_debtor_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def shared_document_debtors(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Documents held by several debtor members."""
     return debtors.shared_document_debtors(read_feeds(spark, feeds_dir))
+search_debts_default = _report("search_debts_default", search)
+search_debts_filtered = _report("search_debts_filtered", search)
+search_debts_by_number = _report("search_debts_by_number", search)
+search_debts_balance_page = _report("search_debts_balance_page", search)
+search_debts_by_type_name = _report("search_debts_by_type_name", search)
+debtor_of_certificate = _report("debtor_of_certificate", search)
+certificate_debtors = _report("certificate_debtors", search)
