@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrecada.plans import curves, debtors, dimensions, fact, reports, search
+from arrecada.plans import curves, debtors, dimensions, fact, quality, reports, search, versions
 from arrecada.sources.feeds import read_feeds
 
 
@@ -118,3 +118,24 @@ search_debts_balance_page = _report("search_debts_balance_page", search)
 search_debts_by_type_name = _report("search_debts_by_type_name", search)
 debtor_of_certificate = _report("debtor_of_certificate", search)
 certificate_debtors = _report("certificate_debtors", search)
+
+
+def _feed_check(name: str, module):
+    plan = getattr(module, name)
+
+    def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+        return plan(read_feeds(spark, feeds_dir))
+
+    job.__name__ = name
+    job.__doc__ = plan.__doc__
+    return job
+
+
+fact_fanout_by_certificate = _feed_check("fact_fanout_by_certificate", quality)
+certificates_without_debtor = _feed_check("certificates_without_debtor", quality)
+unmatched_debt_codes = _feed_check("unmatched_debt_codes", quality)
+orphan_feed_rows = _feed_check("orphan_feed_rows", quality)
+duplicate_certificate_report = _feed_check("duplicate_certificate_report", quality)
+latest_certificate_version = _feed_check("latest_certificate_version", versions)
+debt_row_validation = _report("debt_row_validation", quality)
+certificate_upsert_by_arrival = _report("certificate_upsert_by_arrival", versions)
