@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from arrecada.plans import curves, debtors, dimensions, fact, quality, reports, search, versions
+from arrecada.plans import (
+    curves, debtors, dimensions, exports, fact, quality, reports, search, versions, warehouse)
 from arrecada.sources.feeds import read_feeds
 
 
@@ -139,3 +140,8 @@ duplicate_certificate_report = _feed_check("duplicate_certificate_report", quali
 latest_certificate_version = _feed_check("latest_certificate_version", versions)
 debt_row_validation = _report("debt_row_validation", quality)
 certificate_upsert_by_arrival = _report("certificate_upsert_by_arrival", versions)
+integrity_audit = _report("integrity_audit", warehouse)
+refresh_warehouse = _report("refresh_warehouse", warehouse)
+flat_debt_export = _report("flat_debt_export", exports)
+report_json_export = _report("report_json_export", exports)
+feed_csv_ingest = _report("feed_csv_ingest", exports)
