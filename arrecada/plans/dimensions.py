@@ -151,3 +151,75 @@ def calendar_dimension(spark: SparkSession, feeds: Feeds) -> DataFrame:
         F.lit(-1).cast("int").alias("mes"),
         F.lit("Desconhecido").alias("dia_da_semana"))
     return unknown.unionByName(calendar)
+
+
+#: Reference SQL (DuckDB) of the dimensions over the raw feeds.
+DEBT_TYPE_DIMENSION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY file_line) AS INTEGER) AS id_natureza_sk,
+       idNaturezadivida AS id_natureza_nk, nomnaturezadivida AS nome_natureza
+FROM (SELECT *, row_number() OVER (PARTITION BY idNaturezadivida ORDER BY file_line) AS rn
+      FROM debt_types) WHERE rn = 1"""
+
+STATUS_DIMENSION_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY file_line) AS INTEGER) AS id_situacao_sk,
+       codSituacaoCDA AS cod_situacao_nk, nomSituacaoCDA AS nome_situacao
+FROM (SELECT *, row_number() OVER (PARTITION BY codSituacaoCDA ORDER BY file_line) AS rn
+      FROM debt_statuses) WHERE rn = 1"""
+
+DEBTOR_MASTER_RECORDS_SQL = """
+SELECT idpessoa, origem, descNome, numcpf, numCNPJ, file_line FROM (
+  SELECT *, row_number() OVER (PARTITION BY idpessoa ORDER BY rk, file_line) AS rn FROM (
+    SELECT idpessoa, 'people' AS origem, descNome, numcpf, CAST(NULL AS BIGINT) AS numCNPJ,
+           file_line, 0 AS rk FROM people
+    UNION ALL
+    SELECT idpessoa, 'companies', descNome, CAST(NULL AS BIGINT), numCNPJ, file_line, 1
+    FROM companies)) WHERE rn = 1"""
+
+DEBTOR_DIMENSION_SQL = """
+WITH master AS (""" + DEBTOR_MASTER_RECORDS_SQL + """),
+linked AS (SELECT idPessoa, min(file_line) AS first_line FROM debtor_links GROUP BY idPessoa)
+SELECT CAST(row_number() OVER (ORDER BY l.first_line) AS INTEGER) AS id_devedor_sk,
+       l.idPessoa AS id_pessoa_nk, coalesce(m.descNome, 'Não Identificado') AS nome,
+       CAST(coalesce(m.numcpf, m.numCNPJ) AS VARCHAR) AS documento,
+       CASE WHEN m.numcpf IS NOT NULL THEN 'PF' ELSE 'PJ' END AS tipo_pessoa
+FROM linked l LEFT JOIN master m ON l.idPessoa = m.idpessoa"""
+
+_VALID_DATE_SQL = r"""CASE WHEN regexp_full_match(trim({c}),
+    '\d{{4}}-\d{{2}}-\d{{2}}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+  AND year(try_strptime(substr(trim({c}), 1, 10), '%Y-%m-%d')) BETWEEN 1678 AND 2261
+  THEN CAST(try_strptime(substr(trim({c}), 1, 10), '%Y-%m-%d') AS DATE) END"""
+
+DEBT_DATE_PARSING_SQL = """
+SELECT file_line, numCDA, data_cadastro, data_situacao,
+       coalesce(CAST(strftime(data_cadastro, '%Y%m%d') AS INTEGER), -1) AS id_tempo_cadastro_sk
+FROM (SELECT file_line, numCDA, """ + _VALID_DATE_SQL.format(c="datCadastramento") + """ AS data_cadastro,
+             """ + _VALID_DATE_SQL.format(c="DatSituacao") + """ AS data_situacao FROM debts)"""
+
+CALENDAR_DIMENSION_SQL = """
+WITH d AS (""" + DEBT_DATE_PARSING_SQL + """),
+span AS (SELECT least(min(data_cadastro), min(data_situacao)) AS lo,
+                greatest(max(data_cadastro), max(data_situacao)) AS hi FROM d),
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM span WHERE lo IS NOT NULL)
+SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS id_tempo_sk, day AS data_completa,
+       CAST(year(day) AS INTEGER) AS ano, CAST(quarter(day) AS INTEGER) AS trimestre,
+       CAST(month(day) AS INTEGER) AS mes, dayname(day) AS dia_da_semana FROM days
+UNION ALL
+SELECT -1, NULL, -1, -1, -1, 'Desconhecido'"""
+
+DEBT_CATEGORIES_SQL = """
+WITH t AS (""" + DEBT_TYPE_DIMENSION_SQL + """)
+SELECT id_natureza_nk, nome_natureza,
+  CASE WHEN lower(nome_natureza) LIKE 'iptu%' THEN 'IPTU'
+       WHEN lower(nome_natureza) LIKE 'iss%' THEN 'ISS'
+       WHEN lower(nome_natureza) LIKE '%multa%' THEN 'Multas'
+       WHEN lower(nome_natureza) LIKE 'itbi%' THEN 'ITBI'
+       WHEN lower(nome_natureza) LIKE '%taxa%' THEN 'Taxas'
+       ELSE 'Outros' END AS categoria
+FROM t"""
+
+TYPE_NAME_GROUPS_SQL = """
+WITH t AS (""" + DEBT_TYPE_DIMENSION_SQL + """)
+SELECT nome_natureza, list_sort(list(DISTINCT id_natureza_nk)) AS type_ids,
+       CAST(count(DISTINCT id_natureza_nk) AS INTEGER) AS id_count
+FROM t GROUP BY 1"""

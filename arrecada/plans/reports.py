@@ -310,3 +310,18 @@ EXPECTED_RECOVERY_BY_TYPE_SQL = WAREHOUSE_CTES_SQL + """
 SELECT nome_natureza, CAST(sum(valor_saldo) AS DECIMAL(28,2)) AS saldo,
        sum(CAST(valor_saldo AS DOUBLE) * prob_recuperacao) AS recuperacao_esperada
 FROM categorised WHERE valor_saldo > 0 AND prob_recuperacao IS NOT NULL GROUP BY 1"""
+
+_CALENDAR_JOIN_SQL = """,
+cal AS (SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS id_tempo_sk, year(day) AS ano,
+               month(day) AS mes, dayname(day) AS dia_da_semana
+        FROM (SELECT DISTINCT data_cadastro AS day FROM pdebts WHERE data_cadastro IS NOT NULL)
+        UNION ALL SELECT -1, -1, -1, 'Desconhecido')"""
+
+REGISTRATIONS_BY_MONTH_SQL = WAREHOUSE_CTES_SQL + _CALENDAR_JOIN_SQL + """
+SELECT CAST(c.ano AS INTEGER) AS ano, CAST(c.mes AS INTEGER) AS mes, count(*) AS quantidade,
+       CAST(sum(f.valor_saldo) AS DECIMAL(28,2)) AS saldo
+FROM fact f JOIN cal c ON f.id_tempo_cadastro_sk = c.id_tempo_sk GROUP BY 1, 2"""
+
+REGISTRATIONS_BY_WEEKDAY_SQL = WAREHOUSE_CTES_SQL + _CALENDAR_JOIN_SQL + """
+SELECT c.dia_da_semana, count(*) AS quantidade
+FROM fact f JOIN cal c ON f.id_tempo_cadastro_sk = c.id_tempo_sk GROUP BY 1"""
