@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrecada.plans import (
     curves, debtors, dimensions, exports, fact, quality, reports, search, versions, warehouse)
+from arrecada.session import fresh_path
 from arrecada.sources.feeds import read_feeds
+from arrecada.streaming import debts as debt_streams
 
 
 def debt_type_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -145,3 +147,24 @@ refresh_warehouse = _report("refresh_warehouse", warehouse)
 flat_debt_export = _report("flat_debt_export", exports)
 report_json_export = _report("report_json_export", exports)
 feed_csv_ingest = _report("feed_csv_ingest", exports)
+
+
+def _stream_job(name: str, run, needs_feeds: bool = False):
+    def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+        base = fresh_path(spark, name)
+        stream = debt_streams.debt_stream(spark, feeds_dir, file_glob="debts.parquet")
+        args = (read_feeds(spark, feeds_dir),) if needs_feeds else ()
+        return run(spark, *args, stream, f"{base}/table", f"{base}/checkpoint")
+
+    job.__name__ = name
+    job.__doc__ = run.__doc__
+    return job
+
+
+streaming_debt_landing = _stream_job("streaming_debt_landing", debt_streams.land_debts)
+streaming_debt_dedup = _stream_job("streaming_debt_dedup", debt_streams.dedup_debt_lines)
+streaming_registrations_by_month = _stream_job(
+    "streaming_registrations_by_month", debt_streams.registrations_by_month)
+streaming_balance_by_type = _stream_job(
+    "streaming_balance_by_type", debt_streams.balance_by_type, needs_feeds=True)
+streaming_latest_status = _stream_job("streaming_latest_status", debt_streams.latest_status)

@@ -1,15 +1,18 @@
 """Versioned folders: write a new version, then publish it with a commit file.
 
-A table (or a set of tables) lives under a root folder as ``v-00000001``,
-``v-00000002``, ...  A version is visible once its ``_COMMITTED`` file exists,
-which is created only after every write under it succeeded.  Readers take the
-highest committed version, so they see either the old or the new contents,
-never a mix.  Nothing is deleted or renamed: a version interrupted mid-write
-simply never gets its commit file and the next run writes a higher one.
+A table (or a set of tables) lives under a root folder as numbered versions
+``v-00000001``, ``v-00000002``, ...  Each write goes to a fresh attempt folder
+inside its version; the version is published by creating its ``_COMMITTED``
+file, which names the attempt and is created only after every write
+succeeded.  Readers take the highest published version, so they see either
+the old or the new contents, never a mix.  Nothing is ever deleted or
+renamed: an interrupted attempt is simply never published.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 COMMIT_FILE = "_COMMITTED"
@@ -22,34 +25,64 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _versions(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
-    fs, hroot, jvm = _fs(spark, root)
+def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    fs, hroot, _ = _fs(spark, root)
     if not fs.exists(hroot):
         return []
     found = []
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(PREFIX) and name[len(PREFIX):].isdigit():
-            path = f"{root.rstrip('/')}/{name}"
-            committed = fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{COMMIT_FILE}"))
-            found.append((int(name[len(PREFIX):]), path, committed))
+            found.append((int(name[len(PREFIX):]), f"{root.rstrip('/')}/{name}"))
     return sorted(found)
 
 
-def new_version(spark: SparkSession, root: str) -> str:
-    """Path of a version folder numbered above every existing one."""
-    existing = _versions(spark, root)
-    number = existing[-1][0] + 1 if existing else 1
-    return f"{root.rstrip('/')}/{PREFIX}{number:08d}"
+def _read_commit(spark: SparkSession, version_dir: str) -> str | None:
+    fs, _, jvm = _fs(spark, version_dir)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{version_dir}/{COMMIT_FILE}")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return f"{version_dir}/{line}" if line else None
+
+
+def new_version(spark: SparkSession, root: str, number: int | None = None) -> str:
+    """A fresh attempt folder for version ``number`` (default: above every existing one)."""
+    if number is None:
+        existing = _versions(spark, root)
+        number = existing[-1][0] + 1 if existing else 1
+    return f"{root.rstrip('/')}/{PREFIX}{number:08d}/a-{uuid.uuid4().hex[:12]}"
+
+
+def commit(spark: SparkSession, attempt: str) -> bool:
+    """Publish a fully written attempt; False if its version was already published."""
+    version_dir, name = attempt.rstrip("/").rsplit("/", 1)
+    fs, _, jvm = _fs(spark, version_dir)
+    marker = jvm.org.apache.hadoop.fs.Path(f"{version_dir}/{COMMIT_FILE}")
+    if fs.exists(marker):
+        return False
+    out = fs.create(marker, False)
+    try:
+        out.write(bytearray(name.encode("utf-8")))
+    finally:
+        out.close()
+    return True
 
 
-def commit(spark: SparkSession, version: str) -> None:
-    """Publish a fully written version."""
-    fs, _, jvm = _fs(spark, version)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{version}/{COMMIT_FILE}"), False).close()
+def is_published(spark: SparkSession, root: str, number: int) -> bool:
+    """Whether version ``number`` under ``root`` is published."""
+    return _read_commit(spark, f"{root.rstrip('/')}/{PREFIX}{number:08d}") is not None
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """The highest committed version under ``root``, or None."""
-    committed = [path for _, path, ok in _versions(spark, root) if ok]
-    return committed[-1] if committed else None
+    """The attempt folder of the highest published version under ``root``, or None."""
+    for _, version_dir in reversed(_versions(spark, root)):
+        attempt = _read_commit(spark, version_dir)
+        if attempt:
+            return attempt
+    return None
