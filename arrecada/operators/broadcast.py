@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Largest row count of a dimension that is shipped whole to every task.
 DEFAULT_MAX_BROADCAST_ROWS = 200_000
 
+_known_sizes: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
 
 def bounded_broadcast(df: DataFrame, bound_source: DataFrame | None = None,
                       max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
@@ -17,5 +21,9 @@ def bounded_broadcast(df: DataFrame, bound_source: DataFrame | None = None,
     feed it was derived from (a Parquet row count reads only metadata).  Above
     the bound the side is returned unhinted and the planner shuffles it.
     """
-    rows = (bound_source if bound_source is not None else df).count()
+    source = bound_source if bound_source is not None else df
+    rows = _known_sizes.get(source)
+    if rows is None:
+        rows = source.count()
+        _known_sizes[source] = rows
     return F.broadcast(df) if rows <= max_rows else df

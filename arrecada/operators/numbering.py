@@ -42,6 +42,24 @@ def range_bounds(df: DataFrame, column: str, ranges: int,
     return sorted({v for v in values if v is not None and not math.isnan(v)})
 
 
+def line_bounds(df: DataFrame, column: str = "file_line",
+                rows_per_range: int = ROWS_PER_RANGE) -> tuple[list[float], int]:
+    """Range bounds for a dense line-number column, and the row count.
+
+    Line numbers are positions in a file, so equal-width ranges between the
+    smallest and largest hold about equal numbers of rows; one aggregate pass
+    replaces a quantile sketch.
+    """
+    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi"),
+                   F.count(F.lit(1)).alias("n")).first()
+    if stats["n"] == 0 or stats["lo"] is None:
+        return [], 0
+    ranges = range_count(stats["n"], rows_per_range)
+    lo, hi = float(stats["lo"]), float(stats["hi"])
+    step = (hi - lo + 1) / ranges
+    return sorted({lo + step * i for i in range(1, ranges)}), int(stats["n"])
+
+
 def with_range(df: DataFrame, column: str, bounds: Sequence[float], out: str) -> DataFrame:
     """Add ``out``, the index of the range of ``column`` (a binary search on the JVM)."""
     if not bounds:
