@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrecada.plans import (
-    curves, debtors, dimensions, exports, fact, quality, reports, search, versions, warehouse)
+    curves, debtors, dimensions, exports, fact, model, quality, reports, search, versions,
+    warehouse)
 from arrecada.session import fresh_path
 from arrecada.sources.feeds import read_feeds
 from arrecada.streaming import debts as debt_streams
@@ -168,3 +169,4 @@ streaming_registrations_by_month = _stream_job(
 streaming_balance_by_type = _stream_job(
     "streaming_balance_by_type", debt_streams.balance_by_type, needs_feeds=True)
 streaming_latest_status = _stream_job("streaming_latest_status", debt_streams.latest_status)
+recovery_probability_model = _report("recovery_probability_model", model)

@@ -170,3 +170,12 @@ def test_approximate_reports_within_bounds(spark, small_dir):
     exact_counts = dict(rows.groupBy("nome_natureza").agg(F.countDistinct("id_devedor_sk")).collect())
     for name, estimate in counts.items():
         assert abs(estimate - exact_counts[name]) <= 0.05 * max(exact_counts[name], 1)
+
+
+def test_recovery_model_ranks_held_out_certificates(spark, small_dir):
+    from arrecada.plans import model
+    feeds = read_feeds(spark, small_dir)
+    scored = model.recovery_probability_model(spark, feeds)
+    assert scored.count() == feeds.debts.select("numCDA").distinct().count()
+    assert scored.where((F.col("prob_paga") < 0) | (F.col("prob_paga") > 1)).count() == 0
+    assert model.holdout_auc(scored) > 0.7
