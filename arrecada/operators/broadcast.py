@@ -2,28 +2,32 @@
 
 from __future__ import annotations
 
-import weakref
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Largest row count of a dimension that is shipped whole to every task.
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+#: Largest total size of the files a broadcast side is derived from.
+DEFAULT_MAX_BROADCAST_BYTES = 8 * 1024 * 1024
+
 
-_known_sizes: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+def source_bytes(spark: SparkSession, df: DataFrame) -> int:
+    """Total size of the files ``df`` reads, from a file-system listing (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(name)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
 
 def bounded_broadcast(df: DataFrame, bound_source: DataFrame | None = None,
-                      max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``df`` with a broadcast hint if it has at most ``max_rows`` rows.
+                      max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES) -> DataFrame:
+    """Return ``df`` with a broadcast hint if the files it derives from are small.
 
-    ``bound_source`` is a cheap upper bound of ``df``'s size, typically the raw
-    feed it was derived from (a Parquet row count reads only metadata).  Above
-    the bound the side is returned unhinted and the planner shuffles it.
+    ``bound_source`` is the raw feed ``df`` was derived from (a dimension
+    never has more rows than its feed).  Above the bound the side is returned
+    unhinted and the planner decides from runtime statistics.
     """
     source = bound_source if bound_source is not None else df
-    rows = _known_sizes.get(source)
-    if rows is None:
-        rows = source.count()
-        _known_sizes[source] = rows
-    return F.broadcast(df) if rows <= max_rows else df
+    size = source_bytes(source.sparkSession, source)
+    return F.broadcast(df) if size <= max_bytes else df

@@ -13,10 +13,12 @@ are equal, the bucket sums do not depend on how the tie is split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrecada.operators.numbering import exclusive_prefix_sum
+from arrecada.operators.numbering import exclusive_prefix_sum, range_bounds, range_count
 
 
 def _bucket_of(rank: Column, z: Column, m: Column) -> Column:
@@ -30,22 +32,36 @@ def _bucket_start(k: Column, z: Column, m: Column) -> Column:
 
 
 def ranked_values(df: DataFrame, group: str, value: str, weight: str | None = None,
-                  rows_hint: int | None = None) -> DataFrame:
+                  bounds: Sequence[float] | None = None) -> DataFrame:
     """One row per distinct (group, value): ``_c`` rows, ``_before`` rows below it
-    in the group and ``_n`` rows in the group."""
+    in the group and ``_n`` rows in the group.
+
+    ``bounds`` split the values into ranges (see ``value_bounds``); without
+    them the distinct values are counted first to decide.
+    """
     count = F.sum(weight) if weight else F.count(F.lit(1))
     distinct = df.groupBy(group, value).agg(count.cast("long").alias("_c"))
     return exclusive_prefix_sum(distinct, value, "_c", "_before", groups=[group],
-                                rows_hint=rows_hint, group_total="_n")
+                                bounds=bounds, group_total="_n")
+
+
+def value_bounds(source: DataFrame, value: str, rows: int) -> list[float]:
+    """Range bounds for ranking ``value``, from a cheap source of the same values.
+
+    ``rows`` is an upper bound of the rows to rank; below one range's worth no
+    sketch is computed at all.
+    """
+    ranges = range_count(rows)
+    return range_bounds(source, value, ranges) if ranges > 1 else []
 
 
 def ntile_buckets(df: DataFrame, group: str, value: str, weight: str | None = None,
-                  buckets: int = 100, rows_hint: int | None = None) -> DataFrame:
+                  buckets: int = 100, bounds: Sequence[float] | None = None) -> DataFrame:
     """Per group and bucket 1..``buckets``: ``rows`` and ``amount`` (exact sum of values).
 
     A group with fewer rows than ``buckets`` fills only buckets 1..n.
     """
-    ranked = ranked_values(df, group, value, weight, rows_hint)
+    ranked = ranked_values(df, group, value, weight, bounds)
     n = F.col("_n")
     z = F.floor(n / buckets).cast("long")
     m = (n % buckets).cast("long")

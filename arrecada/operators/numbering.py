@@ -94,7 +94,8 @@ def exclusive_prefix_sum(df: DataFrame, order: str, value: str, out: str,
     groups = list(groups)
     if bounds is None:
         rows = rows_hint if rows_hint is not None else df.count()
-        bounds = range_bounds(df, order, range_count(rows))
+        ranges = range_count(rows)
+        bounds = range_bounds(df, order, ranges) if ranges > 1 else []
     rng = "_range"
     ranged = with_range(df, order, bounds, rng)
     keys = [*groups, rng]

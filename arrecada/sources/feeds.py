@@ -66,8 +66,13 @@ class Feeds:
 
 
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
-    """Read one feed stored as Parquet at ``{feeds_dir}/{name}.parquet``."""
-    return conform(spark.read.parquet(f"{feeds_dir.rstrip('/')}/{name}.parquet"), name)
+    """Read one feed stored as Parquet at ``{feeds_dir}/{name}.parquet``.
+
+    The declared schema is given to the reader, so no file is opened to infer
+    one; Parquet binds the columns by name.
+    """
+    path = f"{feeds_dir.rstrip('/')}/{name}.parquet"
+    return conform(spark.read.schema(FEED_SCHEMAS[name]).parquet(path), name)
 
 
 def read_feeds(spark: SparkSession, feeds_dir: str) -> Feeds:
