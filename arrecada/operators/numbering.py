@@ -71,31 +71,30 @@ def with_range(df: DataFrame, column: str, bounds: Sequence[float], out: str) ->
     return ranged.drop(tmp).withColumn(out, F.col(out).cast("int"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    if not keys:
-        raise ValueError("join needs keys")
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
-                             for c in right.columns])
-    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
-    joined = left.join(renamed, cond, "inner")
-    return joined.drop(*[f"_r_{k}" for k in keys])
-
-
 def exclusive_prefix_sum(df: DataFrame, order: str, value: str, out: str,
                          groups: Sequence[str] = (), bounds: Sequence[float] | None = None,
                          rows_hint: int | None = None, group_total: str | None = None
                          ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same group with smaller ``order``.
 
-    ``order`` must be unique within a group.  ``bounds`` fixes the ranges;
-    without them they are computed from ``rows_hint`` (or a count).  With
-    ``group_total`` the group's full sum is added as well.
+    ``order`` must be unique within a group and group columns must not be
+    null.  ``bounds`` fixes the ranges; without them they are computed from
+    ``rows_hint`` (or a count).  With ``group_total`` the group's full sum is
+    added as well.  Input small enough for one range needs no range table.
     """
     groups = list(groups)
     if bounds is None:
         rows = rows_hint if rows_hint is not None else df.count()
         ranges = range_count(rows)
         bounds = range_bounds(df, order, ranges) if ranges > 1 else []
+    whole = Window.partitionBy(*groups) if groups else Window.partitionBy()
+    if not bounds:
+        earlier = whole.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        out_df = df.withColumn(out, F.coalesce(F.sum(value).over(earlier), F.lit(0)))
+        if group_total:
+            out_df = out_df.withColumn(group_total, F.sum(value).over(whole))
+        return out_df
+
     rng = "_range"
     ranged = with_range(df, order, bounds, rng)
     keys = [*groups, rng]
@@ -103,19 +102,17 @@ def exclusive_prefix_sum(df: DataFrame, order: str, value: str, out: str,
     ranged = ranged.withColumn("_inside", F.coalesce(F.sum(value).over(inside), F.lit(0)))
 
     totals = ranged.groupBy(*keys).agg(F.sum(value).alias("_range_total"))
-    earlier = (Window.partitionBy(*groups) if groups else Window.partitionBy()).orderBy(rng)
     totals = totals.withColumn(
         "_range_before", F.coalesce(F.sum("_range_total").over(
-            earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+            whole.orderBy(rng).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     extra = []
     if group_total:
-        whole = Window.partitionBy(*groups) if groups else Window.partitionBy()
         totals = totals.withColumn(group_total, F.sum("_range_total").over(whole))
         extra = [group_total]
     totals = totals.select(*keys, "_range_before", *extra)
     if not groups:
         totals = F.broadcast(totals)  # one row per range: bounded by MAX_RANGES
-    joined = _null_safe_join(ranged, totals, keys)
+    joined = ranged.join(totals, keys)
     return (joined.withColumn(out, F.col("_range_before") + F.col("_inside"))
             .drop("_range_before", "_inside", rng))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from arrecada.functions.categories import UNKNOWN_DEBTOR_NAME, tax_category
 from arrecada.functions.dates import UNKNOWN_DATE_KEY, date_key, parse_date_text
 from arrecada.operators.keep_first import keep_first
-from arrecada.operators.numbering import dense_number, line_bounds
+from arrecada.operators.numbering import ROWS_PER_RANGE, dense_number, line_bounds
 from arrecada.sources.feeds import Feeds
 
 #: Reference lists above this size are numbered with the range-split operator.
@@ -90,7 +90,7 @@ def debtor_attributes(master: DataFrame) -> DataFrame:
         F.when(F.col("numcpf").isNotNull(), "PF").otherwise("PJ").alias("tipo_pessoa"))
 
 
-def debtor_dimension(feeds: Feeds) -> DataFrame:
+def debtor_dimension(feeds: Feeds, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """One member per person id linked to a certificate (a null id is a member too).
 
     Attributes come from the id's master record; an id without one is
@@ -100,7 +100,7 @@ def debtor_dimension(feeds: Feeds) -> DataFrame:
     linked = feeds.debtor_links.groupBy("idPessoa").agg(F.min("file_line").alias("first_line"))
     attrs = debtor_attributes(debtor_master_records(feeds))
     joined = linked.join(attrs, linked["idPessoa"] == attrs["master_id"], "left")
-    bounds, _ = line_bounds(feeds.debtor_links)
+    bounds, _ = line_bounds(feeds.debtor_links, rows_per_range=rows_per_range)
     numbered = dense_number(joined, "first_line", "id_devedor_sk", bounds=bounds, cast="int")
     return numbered.select(
         "id_devedor_sk",

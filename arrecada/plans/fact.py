@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from arrecada.functions.dates import date_key, parse_date_text
 from arrecada.functions.money import to_cents
 from arrecada.operators.broadcast import bounded_broadcast
-from arrecada.operators.numbering import exclusive_prefix_sum, line_bounds, replicate
+from arrecada.operators.numbering import (
+    ROWS_PER_RANGE, exclusive_prefix_sum, line_bounds, replicate)
 from arrecada.plans.dimensions import (
     calendar_dimension, debt_type_dimension, debtor_dimension, status_dimension)
 from arrecada.sources.feeds import Feeds
@@ -127,7 +128,8 @@ def _collapsed_lines(df: DataFrame, keep: list[str], copies: str) -> DataFrame:
             .agg(*[F.any_value(c).alias(c) for c in keep], F.count(F.lit(1)).alias(copies)))
 
 
-def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None) -> DataFrame:
+def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
+              rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """The fact with its dense key ``id_divida_ativa``.
 
     Ordering is by debt line, then score line, then link line.  For a debt
@@ -146,7 +148,7 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None)
 
     def line_offsets(feed: DataFrame, value: str, copies: str, before: str) -> DataFrame:
         collapsed = _collapsed_lines(feed, [value], copies)
-        bounds, _ = line_bounds(feed)
+        bounds, _ = line_bounds(feed, rows_per_range=rows_per_range)
         return exclusive_prefix_sum(collapsed, "file_line", copies, before, groups=["numCDA"],
                                     bounds=bounds)
 
@@ -162,7 +164,7 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None)
              .withColumn("_block", F.col("_copies")
                          * F.coalesce(F.col("_st"), F.lit(1)) * F.coalesce(F.col("_lt"), F.lit(1))))
     starts = exclusive_prefix_sum(sized, "file_line", "_block", "_start",
-                                  bounds=line_bounds(feeds.debts)[0])
+                                  bounds=line_bounds(feeds.debts, rows_per_range=rows_per_range)[0])
 
     null_member = dims.debtors.where(F.col("id_pessoa_nk").isNull()).select(
         F.max("id_devedor_sk")).scalar()

@@ -203,3 +203,23 @@ def test_small_category_fills_only_first_buckets(spark):
     feeds = golden_feeds(spark, debts=debts, recovery_scores=[], debtor_links=[])
     curve = rows_of(curves.cumulative_balance_curve(spark, feeds))
     assert curve == [(1, 0.0, 0.0, 0.0, 0.0, 0.0), (5, 0.0, 0.0, 0.0, 0.0, 0.0)]
+
+
+def test_fact_keys_do_not_depend_on_range_count(spark, small_dir):
+    from arrecada.sources.feeds import read_feeds
+    from tests.helpers import same_rows, sql_rows
+    feeds = read_feeds(spark, small_dir)
+    dims = fact.build_dimensions(spark, feeds)
+    many = fact.Dimensions(types=dims.types, statuses=dims.statuses,
+                           debtors=dimensions.debtor_dimension(feeds, rows_per_range=97))
+    split = rows_of(fact.debt_fact(spark, feeds, many, rows_per_range=113))
+    assert same_rows(split, sql_rows(small_dir, fact.DEBT_FACT_SQL))
+
+
+def test_ntile_with_value_ranges_matches_single_range(spark):
+    rng = random.Random(5)
+    values = [(rng.choice("xyz"), Decimal(rng.randint(1, 5000)) / 100) for _ in range(3000)]
+    df = spark.createDataFrame(values, "g string, v decimal(18,2)")
+    one = sorted(rows_of(ntile_buckets(df, "g", "v")))
+    split = sorted(rows_of(ntile_buckets(df, "g", "v", bounds=[3.5, 10.0, 17.25, 30.0, 44.0])))
+    assert one == split
