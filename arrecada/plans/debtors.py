@@ -30,14 +30,26 @@ def debtor_rows(spark: SparkSession, feeds: Feeds, debtors: DataFrame | None = N
     return with_debtor_key(rows, debtors if debtors is not None else debtor_dimension(feeds))
 
 
+def _debtor_measures(spark: SparkSession, feeds: Feeds, keys: list[str], *measures
+                     ) -> DataFrame:
+    """Weighted fact rows aggregated per person id (and ``keys``) before any dimension join.
+
+    A person id and its debtor member correspond one to one (a null id, or
+    no link, to the null-id member), so grouping by person id groups by
+    member while the hot company is still combined map-side.
+    """
+    rows = weighted_fact(feeds, build_dimensions(spark, feeds), by_debtor=True)
+    return rows.groupBy("idPessoa", *keys).agg(*measures)
+
+
 def person_type_breakdown(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Fact rows, certificates and balance for PF, PJ and rows without a debtor."""
     debtors = debtor_dimension(feeds)
-    rows = debtor_rows(spark, feeds, debtors)
-    per_cert = (rows.groupBy("id_devedor_sk", "numCDA")
-                .agg(F.sum("_w").alias("_w"),
-                     F.sum(weighted_amount(F.col("valor_saldo"), F.col("_w"))).alias("_saldo")))
-    typed = per_cert.join(debtors.select("id_devedor_sk", "tipo_pessoa"), "id_devedor_sk", "left")
+    per_cert = _debtor_measures(
+        spark, feeds, ["numCDA"], F.sum("_w").alias("_w"),
+        F.sum(weighted_amount(F.col("valor_saldo"), F.col("_w"))).alias("_saldo"))
+    per_debtor = with_debtor_key(per_cert, debtors)
+    typed = per_debtor.join(debtors.select("id_devedor_sk", "tipo_pessoa"), "id_devedor_sk", "left")
     return typed.groupBy("tipo_pessoa").agg(
         F.sum("_w").cast("long").alias("quantidade"),
         F.countDistinct("numCDA").alias("certificados"),
@@ -45,40 +57,41 @@ def person_type_breakdown(spark: SparkSession, feeds: Feeds) -> DataFrame:
 
 
 def _per_debtor(spark: SparkSession, feeds: Feeds, debtors: DataFrame) -> DataFrame:
-    rows = debtor_rows(spark, feeds, debtors).where(F.col("id_devedor_sk").isNotNull())
     positive = F.when(F.col("valor_saldo") > 0, F.col("valor_saldo"))
-    return rows.groupBy("id_devedor_sk").agg(
+    per = _debtor_measures(
+        spark, feeds, [],
         F.sum("_w").cast("long").alias("quantidade"),
         F.countDistinct("numCDA").alias("certificados"),
         F.countDistinct("id_natureza_sk").alias("tipos"),
         exact_sum(weighted_amount(F.col("valor_saldo"), F.col("_w"))).alias("saldo"),
         F.coalesce(exact_sum(weighted_amount(positive, F.col("_w"))),
                    F.lit(0).cast(MONEY_SUM)).alias("saldo_positivo"))
+    return with_debtor_key(per, debtors).where(F.col("id_devedor_sk").isNotNull())
 
 
 def debtor_portfolio_summary(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Per debtor: fact rows, distinct certificates and types, balances."""
     debtors = debtor_dimension(feeds)
     per = _per_debtor(spark, feeds, debtors)
-    return per.join(debtors.select("id_devedor_sk", "id_pessoa_nk"), "id_devedor_sk").select(
-        "id_devedor_sk", "id_pessoa_nk", "quantidade", "certificados", "tipos", "saldo",
-        "saldo_positivo")
+    return per.select(
+        "id_devedor_sk", F.col("idPessoa").alias("id_pessoa_nk"), "quantidade", "certificados",
+        "tipos", "saldo", "saldo_positivo")
 
 
 def top_debtors_by_balance(spark: SparkSession, feeds: Feeds, top: int = 100) -> DataFrame:
     """The ``top`` debtors with the largest summed balance, ranked."""
     debtors = debtor_dimension(feeds)
-    rows = debtor_rows(spark, feeds, debtors).where(F.col("id_devedor_sk").isNotNull())
-    per = (rows.groupBy("id_devedor_sk")
-           .agg(exact_sum(weighted_amount(F.col("valor_saldo"), F.col("_w"))).alias("saldo"),
-                F.countDistinct("numCDA").alias("certificados"))
-           .where(F.col("saldo").isNotNull()))
+    per = with_debtor_key(_debtor_measures(
+        spark, feeds, [],
+        exact_sum(weighted_amount(F.col("valor_saldo"), F.col("_w"))).alias("saldo"),
+        F.countDistinct("numCDA").alias("certificados")), debtors)
+    per = per.where(F.col("id_devedor_sk").isNotNull() & F.col("saldo").isNotNull())
     leaders = per.orderBy(F.desc("saldo"), F.asc("id_devedor_sk")).limit(top)
     ranked = leaders.withColumn("posicao", F.row_number().over(
         Window.partitionBy().orderBy(F.desc("saldo"), F.asc("id_devedor_sk"))).cast("int"))
-    return ranked.join(debtors, "id_devedor_sk").select(
-        "posicao", "id_devedor_sk", "id_pessoa_nk", "nome", "tipo_pessoa", "certificados",
-        "saldo").orderBy("posicao")
+    return ranked.join(debtors.drop("id_pessoa_nk"), "id_devedor_sk").select(
+        "posicao", "id_devedor_sk", F.col("idPessoa").alias("id_pessoa_nk"), "nome",
+        "tipo_pessoa", "certificados", "saldo").orderBy("posicao")
 
 
 def certificates_of_debtor(spark: SparkSession, feeds: Feeds,
@@ -103,12 +116,22 @@ def certificates_of_debtor(spark: SparkSession, feeds: Feeds,
 
 def approx_distinct_debtors_by_type(spark: SparkSession, feeds: Feeds,
                                     relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct debtors per type name (HyperLogLog++, ~1% error)."""
+    """Estimated distinct debtors per type name (HyperLogLog++, ~1% error).
+
+    A row's debtor member is its person id; rows without one (a null id or no
+    link) share the null-id member, which exists only if some link has a null
+    id.  So no dimension join is needed.
+    """
     dims = build_dimensions(spark, feeds)
-    rows = with_debtor_key(weighted_fact(feeds, dims, by_debtor=True), debtor_dimension(feeds))
-    typed = rows.join(dims.types.select("id_natureza_sk", "nome_natureza"), "id_natureza_sk")
+    rows = weighted_fact(feeds, dims, by_debtor=True)
+    has_null_member = (feeds.debtor_links.where(F.col("idPessoa").isNull())
+                       .select(F.lit(True)).limit(1).scalar())
+    members = rows.where(F.col("idPessoa").isNotNull()
+                         | F.coalesce(has_null_member, F.lit(False)))
+    typed = members.join(dims.types.select("id_natureza_sk", "nome_natureza"), "id_natureza_sk")
     return typed.groupBy("nome_natureza").agg(
-        F.approx_count_distinct("id_devedor_sk", relative_sd).cast("double").alias("devedores"))
+        F.approx_count_distinct(F.struct("idPessoa"), relative_sd).cast("double")
+        .alias("devedores"))
 
 
 def co_debtor_counts(feeds: Feeds) -> DataFrame:
