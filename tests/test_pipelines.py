@@ -179,3 +179,18 @@ def test_recovery_model_ranks_held_out_certificates(spark, small_dir):
     assert scored.count() == feeds.debts.select("numCDA").distinct().count()
     assert scored.where((F.col("prob_paga") < 0) | (F.col("prob_paga") > 1)).count() == 0
     assert model.holdout_auc(scored) > 0.7
+
+
+def test_missing_feed_fails_before_any_work(spark, small_dir):
+    from pyspark.errors import AnalysisException
+    folder = _scratch()
+    for name in ("debts", "recovery_scores", "debtor_links", "people", "companies", "debt_types"):
+        os.symlink(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    with pytest.raises(AnalysisException):
+        read_feeds(spark, folder)
+
+
+def test_warehouse_tables_have_declared_types(spark):
+    tables = warehouse.build_warehouse(spark, golden_feeds(spark))
+    for name, df in tables.items():
+        assert df.schema.simpleString() == warehouse.WAREHOUSE_SCHEMAS[name].simpleString()
