@@ -194,3 +194,28 @@ def test_warehouse_tables_have_declared_types(spark):
     tables = warehouse.build_warehouse(spark, golden_feeds(spark))
     for name, df in tables.items():
         assert df.schema.simpleString() == warehouse.WAREHOUSE_SCHEMAS[name].simpleString()
+
+
+def test_reports_from_csv_feeds_equal_parquet_feeds(spark, small_dir):
+    from arrecada.sources.csv import read_feeds_csv, write_feed_csv
+    feeds = read_feeds(spark, small_dir)
+    folder = _scratch()
+    for name in ("debts", "recovery_scores", "debtor_links", "people", "companies",
+                 "debt_types", "debt_statuses"):
+        frame = getattr(feeds, name)
+        write_feed_csv(frame.select(*reversed(frame.columns)), f"{folder}/{name}")
+    from_csv = read_feeds_csv(spark, folder)
+    # An empty type name reads back as null by design, so compare reports that
+    # do not key on the raw name.
+    for plan in (reports.balance_by_category, reports.enrolments_by_year,
+                 reports.balance_by_status):
+        assert same_rows(rows_of(plan(spark, from_csv)), rows_of(plan(spark, feeds)))
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
+    from arrecada.__main__ import job_names, main
+    assert "cumulative_balance_curve" in job_names() and "refresh_warehouse" in job_names()
+    out = os.path.join(_scratch(), "out")
+    assert main(["enrolments_by_year", small_dir, "--out", out, "--format", "json"]) == 0
+    assert spark.read.json(out).count() == reports.enrolments_by_year(
+        spark, read_feeds(spark, small_dir)).count()
