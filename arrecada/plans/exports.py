@@ -12,6 +12,10 @@ from arrecada.sources.csv import read_feed_csv, write_feed_csv
 from arrecada.sources.feeds import FEED_NAMES, Feeds
 
 
+#: Largest number of rows in one file of the flat export.
+MAX_ROWS_PER_FILE = 5_000_000
+
+
 def flat_debt_rows(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Every fact row with its type, status, debtor and registration date."""
     dims = build_dimensions(spark, feeds, debtors=True, calendar=True)
@@ -35,13 +39,17 @@ def flat_debt_rows(spark: SparkSession, feeds: Feeds) -> DataFrame:
 def flat_debt_export(spark: SparkSession, feeds: Feeds, target: str | None = None) -> DataFrame:
     """Write the flat debt table partitioned by enrolment year; return what was written.
 
-    Rows are clustered by year before the write, so each task writes few
-    year folders; readers filtering on a year read only its folder.
+    Rows are clustered by year and spread over the shuffle partitions within a
+    year, so each task writes one or a few year folders and a large year is
+    written by many tasks; files are capped at ``MAX_ROWS_PER_FILE`` rows.
+    Readers filtering on a year read only its folder.
     """
     target = target or fresh_path(spark, "flat_debt")
     rows = flat_debt_rows(spark, feeds)
-    (rows.repartition("ano_inscricao", F.col("id_divida_ativa") % 16)
-     .write.mode("errorifexists").partitionBy("ano_inscricao").parquet(target))
+    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartition("ano_inscricao", F.pmod(F.xxhash64("id_divida_ativa"), F.lit(spread)))
+     .write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+     .partitionBy("ano_inscricao").parquet(target))
     written = spark.read.parquet(target)
     return written.select(*rows.columns)
 
