@@ -153,7 +153,7 @@ def calendar_dimension(spark: SparkSession, feeds: Feeds) -> DataFrame:
     return unknown.unionByName(calendar)
 
 
-#: Reference SQL (DuckDB) of the dimensions over the raw feeds.
+#: Brute-force SQL (DuckDB) of the dimensions over the raw feeds.
 DEBT_TYPE_DIMENSION_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY file_line) AS INTEGER) AS id_natureza_sk,
        idNaturezadivida AS id_natureza_nk, nomnaturezadivida AS nome_natureza

@@ -198,10 +198,10 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
         F.col("flag_saldo_negativo"))
 
 
-#: Reference SQL (DuckDB dialect) for the star schema over the raw feeds
+#: Brute-force SQL (DuckDB dialect) for the star schema over the raw feeds
 #: registered as views under their names.  It defines the dimensions and the
 #: fact by brute force (global windows, materialised joins) and is the common
-#: prefix of the reference SQL of the reports.
+#: prefix of the brute-force SQL of the reports.
 WAREHOUSE_CTES_SQL = r"""
 WITH
 tdim AS (
@@ -271,5 +271,5 @@ categorised AS (
   FROM fact f JOIN tdim t ON f.id_natureza_sk = t.id_natureza_sk)
 """
 
-#: Reference SQL of the debt fact.
+#: Brute-force SQL of the debt fact.
 DEBT_FACT_SQL = WAREHOUSE_CTES_SQL + "SELECT * FROM fact"

@@ -165,7 +165,7 @@ _DATE_SQL = r"""CASE WHEN regexp_full_match(trim({c}),
   AND year(try_strptime(substr(trim({c}), 1, 10), '%Y-%m-%d')) BETWEEN 1678 AND 2261
   THEN CAST(try_strptime(substr(trim({c}), 1, 10), '%Y-%m-%d') AS DATE) END"""
 
-#: Reference SQL (DuckDB) of the final state of each streaming job.
+#: Brute-force SQL (DuckDB) of the final state of each streaming job.
 STREAMING_DEBT_LANDING_SQL = ("SELECT *, " + _DATE_SQL.format(c="datCadastramento")
                               + " AS data_cadastro, " + _DATE_SQL.format(c="DatSituacao")
                               + " AS data_situacao FROM debts")
