@@ -153,7 +153,7 @@ feed_csv_ingest = _report("feed_csv_ingest", exports)
 def _stream_job(name: str, run, needs_feeds: bool = False):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
         base = fresh_path(spark, name)
-        stream = debt_streams.debt_stream(spark, feeds_dir, file_glob="debts.parquet")
+        stream = debt_streams.debt_feed_stream(spark, feeds_dir)
         args = (read_feeds(spark, feeds_dir),) if needs_feeds else ()
         return run(spark, *args, stream, f"{base}/table", f"{base}/checkpoint")
 

@@ -41,6 +41,20 @@ def debt_stream(spark: SparkSession, source_dir: str, file_glob: str | None = No
     return reader.parquet(source_dir)
 
 
+def debt_feed_stream(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The debt feed of a feeds folder as a stream.
+
+    ``debts.parquet`` may be a folder that files keep landing in, or a
+    single file, which is then picked out of the feeds folder by name.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{feeds_dir.rstrip('/')}/debts.parquet")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return debt_stream(spark, path.toString())
+    return debt_stream(spark, feeds_dir, file_glob="debts.parquet")
+
+
 def with_parsed_dates(rows: DataFrame) -> DataFrame:
     """Debt rows plus their registration and status dates (null when unknown)."""
     return rows.withColumn("data_cadastro", parse_date_text(F.col("datCadastramento"))).withColumn(

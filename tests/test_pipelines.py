@@ -219,3 +219,13 @@ def test_command_line_lists_and_runs_jobs(spark, small_dir, capsys):
     assert main(["enrolments_by_year", small_dir, "--out", out, "--format", "json"]) == 0
     assert spark.read.json(out).count() == reports.enrolments_by_year(
         spark, read_feeds(spark, small_dir)).count()
+
+
+def test_debt_feed_stream_reads_a_folder_feed(spark, small_dir):
+    folder = _scratch()
+    spark.read.parquet(f"{small_dir}/debts.parquet").repartition(3).write.parquet(
+        f"{folder}/debts.parquet")
+    base = _scratch()
+    landed = streams.land_debts(spark, streams.debt_feed_stream(spark, folder),
+                                f"{base}/t", f"{base}/c")
+    assert landed.count() == spark.read.parquet(f"{small_dir}/debts.parquet").count()
