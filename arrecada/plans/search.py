@@ -157,16 +157,24 @@ def _first_links(feeds: Feeds, certificates: DataFrame | None = None) -> DataFra
     return debts.join(first.withColumn("_linked", F.lit(True)), "numCDA", "left")
 
 
-def _attach_debtor(spark: SparkSession, feeds: Feeds, firsts: DataFrame) -> DataFrame:
+def _has_null_member(feeds: Feeds) -> Column:
+    """Whether the link feed names a null person id (then that id is a debtor member)."""
+    return F.coalesce((feeds.debtor_links.where(F.col("idPessoa").isNull())
+                       .select(F.lit(True)).limit(1).scalar()), F.lit(False))
+
+
+def _attach_debtor(spark: SparkSession, feeds: Feeds, firsts: DataFrame,
+                   people: DataFrame | None = None, companies: DataFrame | None = None
+                   ) -> DataFrame:
     """Name, type and document of the debtor member each certificate resolves to.
 
     A certificate without links resolves to the member of a null person id
     when the link feed has one; otherwise it has no debtor.
     """
-    has_null_member = (feeds.debtor_links.where(F.col("idPessoa").isNull())
-                       .select(F.lit(True)).limit(1).scalar())
-    resolved = firsts.where(F.col("_linked") | F.coalesce(has_null_member, F.lit(False)))
-    attrs = debtor_attributes(debtor_master_records(feeds))
+    resolved = firsts.where(F.col("_linked") | _has_null_member(feeds))
+    narrowed = feeds.replace(people=people if people is not None else feeds.people,
+                             companies=companies if companies is not None else feeds.companies)
+    attrs = debtor_attributes(debtor_master_records(narrowed))
     joined = resolved.join(attrs, resolved["idPessoa"] == attrs["master_id"], "left")
     return joined.select(
         "numCDA",
@@ -177,14 +185,22 @@ def _attach_debtor(spark: SparkSession, feeds: Feeds, firsts: DataFrame) -> Data
 
 def debtor_of_certificate(spark: SparkSession, feeds: Feeds,
                           number: int = EXAMPLE_CERTIFICATE) -> DataFrame:
-    """Debtor of one certificate (its first debtor in fact order), or no row."""
+    """Debtor of one certificate (its first debtor in fact order), or no row.
+
+    A point lookup in two steps: the certificate's first link is found with
+    the number pushed into the scans, then only that person's records are
+    read, with the person id pushed into the people and company scans.
+    """
     wanted = spark.range(1).select(F.lit(number).cast("long").alias("numCDA"))
     narrowed = feeds.replace(
         debts=feeds.debts.where(F.col("numCDA") == F.lit(number)),
-        debtor_links=feeds.debtor_links.where(
-            (F.col("numCDA") == F.lit(number)) | F.col("idPessoa").isNull()))
+        debtor_links=feeds.debtor_links.where(F.col("numCDA") == F.lit(number)))
     firsts = _first_links(narrowed, wanted)
-    return _attach_debtor(spark, feeds, firsts.where(F.col("numCDA") == F.lit(number))).select(
+    found = firsts.select("idPessoa").first()
+    person = found["idPessoa"] if found is not None else None
+    people = feeds.people.where(F.col("idpessoa") == F.lit(person))
+    companies = feeds.companies.where(F.col("idpessoa") == F.lit(person))
+    return _attach_debtor(spark, feeds, firsts, people, companies).select(
         "name", "tipo_pessoa", "documento")
 
 

@@ -223,3 +223,11 @@ def test_ntile_with_value_ranges_matches_single_range(spark):
     one = sorted(rows_of(ntile_buckets(df, "g", "v")))
     split = sorted(rows_of(ntile_buckets(df, "g", "v", bounds=[3.5, 10.0, 17.25, 30.0, 44.0])))
     assert one == split
+
+
+def test_lookup_of_unlinked_certificate_uses_null_member(spark):
+    feeds = golden_feeds(spark, debtor_links=[(101, 10, 1), (999, None, 2)])
+    assert rows_of(search.debtor_of_certificate(spark, feeds, 104)) == [
+        ("Não Identificado", "PJ", None)]
+    assert rows_of(search.debtor_of_certificate(spark, feeds, 101)) == [("Ana", "PF", "123456789")]
+    assert rows_of(search.debtor_of_certificate(spark, feeds, 999)) == []
