@@ -128,8 +128,13 @@ def _collapsed_lines(df: DataFrame, keep: list[str], copies: str) -> DataFrame:
             .agg(*[F.any_value(c).alias(c) for c in keep], F.count(F.lit(1)).alias(copies)))
 
 
+#: Copies of one debt line handled by one block row of the fact build.
+COPIES_PER_BLOCK = 100_000
+
+
 def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
-              rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+              rows_per_range: int = ROWS_PER_RANGE,
+              copies_per_block: int = COPIES_PER_BLOCK) -> DataFrame:
     """The fact with its dense key ``id_divida_ativa``.
 
     Ordering is by debt line, then score line, then link line.  For a debt
@@ -168,8 +173,14 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
 
     null_member = dims.debtors.where(F.col("id_pessoa_nk").isNull()).select(
         F.max("id_devedor_sk")).scalar()
-    combos = (lines.join(starts.select("numCDA", "file_line", "_start", "_st", "_lt"),
-                         ["numCDA", "file_line"])
+    block_count = F.ceil(F.col("_copies") / F.lit(copies_per_block)).cast("long")
+    blocks = (lines.withColumn("_block_no", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                                  block_count - 1)))
+              .withColumn("_k", F.col("_block_no") * copies_per_block)
+              .withColumn("_c", F.least(F.lit(copies_per_block).cast("long"),
+                                        F.col("_copies") - F.col("_k"))))
+    combos = (blocks.join(starts.select("numCDA", "file_line", "_start", "_st", "_lt"),
+                          ["numCDA", "file_line"])
               .join(scores.select("numCDA", F.col("file_line").alias("_s_line"), "probRecuperacao",
                                   "_cs", "_sb"), "numCDA", "left")
               .join(links.select("numCDA", F.col("file_line").alias("_l_line"), "id_devedor_sk",
@@ -179,9 +190,10 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
     lt = F.coalesce(F.col("_lt"), F.lit(1))
     base = (F.col("_start")
             + F.coalesce(F.col("_sb"), F.lit(0)) * lt * F.col("_copies")
-            + cs * F.coalesce(F.col("_lb"), F.lit(0)) * F.col("_copies"))
+            + cs * F.coalesce(F.col("_lb"), F.lit(0)) * F.col("_copies")
+            + cs * cl * F.col("_k"))
     combos = (combos.withColumn("_base", base)
-              .withColumn("_n", cs * cl * F.col("_copies")))
+              .withColumn("_n", cs * cl * F.col("_c")))
     expanded = replicate(combos, "_n", "_e")
     debtor_key = F.when(F.col("_l_line").isNull(), null_member).otherwise(F.col("id_devedor_sk"))
     return expanded.select(

@@ -231,3 +231,16 @@ def test_lookup_of_unlinked_certificate_uses_null_member(spark):
         ("Não Identificado", "PJ", None)]
     assert rows_of(search.debtor_of_certificate(spark, feeds, 101)) == [("Ana", "PF", "123456789")]
     assert rows_of(search.debtor_of_certificate(spark, feeds, 999)) == []
+
+
+def test_fact_splits_hot_copied_lines_into_blocks(spark):
+    from tests.helpers import DEBTS, SCORES, LINKS
+    # Made-up hot rows: one debt line delivered seven times, one score line twice.
+    debts = DEBTS + [DEBTS[1]] * 6
+    scores = SCORES + [SCORES[1]]
+    feeds = golden_feeds(spark, debts=debts, recovery_scores=scores)
+    plain = rows_of(fact.debt_fact(spark, feeds).orderBy("id_divida_ativa"))
+    blocked = rows_of(fact.debt_fact(spark, feeds, copies_per_block=2).orderBy("id_divida_ativa"))
+    assert blocked == plain
+    assert [r[0] for r in plain] == list(range(1, len(plain) + 1))
+    assert sum(1 for r in plain if r[1] == 102) == 7 * 2 * 2
