@@ -229,3 +229,36 @@ def test_debt_feed_stream_reads_a_folder_feed(spark, small_dir):
     landed = streams.land_debts(spark, streams.debt_feed_stream(spark, folder),
                                 f"{base}/t", f"{base}/c")
     assert landed.count() == spark.read.parquet(f"{small_dir}/debts.parquet").count()
+
+
+def test_audit_counts_each_kind_of_violation(spark):
+    # Made-up warehouse tables with one planted violation per rule.
+    schemas = warehouse.WAREHOUSE_SCHEMAS
+    tables = {
+        "dim_tempo": spark.createDataFrame(
+            [(-1, None, -1, -1, -1, "Desconhecido"), (20200101, None, 2020, 1, 1, "Wednesday"),
+             (20200101, None, None, 1, 1, "Wednesday")], schemas["dim_tempo"]),
+        "dim_devedor": spark.createDataFrame(
+            [(1, 10, "A", None, "PF"), (2, 10, "B" * 256, None, "PJ"), (None, 30, "C", None, "PJ")],
+            schemas["dim_devedor"]),
+        "dim_divida_natureza": spark.createDataFrame([(1, 5, "X"), (2, 6, "Y")],
+                                                     schemas["dim_divida_natureza"]),
+        "dim_cda_situacao": spark.createDataFrame([(1, 3, "Paga")], schemas["dim_cda_situacao"]),
+        "fact_divida_ativa": spark.createDataFrame(
+            [(1, 100, 1, 1, 1, 20200101, 2020, None, None, 1, False),
+             (1, None, 9, 7, 1, 20200102, 2020, None, None, 1, False),
+             (2, 101, None, None, None, -1, 2020, None, None, 1, False)],
+            schemas["fact_divida_ativa"]),
+    }
+    got = {(t, r): v for t, r, v in rows_of(warehouse.audit_tables(tables))}
+    assert got == {
+        ("dim_tempo", "key"): 2, ("dim_tempo", "not_null"): 1, ("dim_tempo", "length"): 0,
+        ("dim_devedor", "key"): 1, ("dim_devedor", "unique"): 2, ("dim_devedor", "length"): 1,
+        ("dim_divida_natureza", "key"): 0, ("dim_divida_natureza", "unique"): 0,
+        ("dim_divida_natureza", "length"): 0,
+        ("dim_cda_situacao", "key"): 0, ("dim_cda_situacao", "unique"): 0,
+        ("dim_cda_situacao", "length"): 0,
+        ("fact_divida_ativa", "key"): 2, ("fact_divida_ativa", "not_null"): 1,
+        ("fact_divida_ativa", "ref_devedor"): 1, ("fact_divida_ativa", "ref_natureza"): 1,
+        ("fact_divida_ativa", "ref_situacao"): 0, ("fact_divida_ativa", "ref_tempo"): 1,
+    }
