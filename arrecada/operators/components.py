@@ -50,11 +50,14 @@ def connected_components(spark: SparkSession, edges: DataFrame,
     current = (edges.select(F.greatest("src", "dst").alias("src"),
                             F.least("src", "dst").alias("dst"))
                .where(F.col("src") != F.col("dst")).distinct().checkpoint())
+    size = current.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        nxt_size = nxt.count()
+        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
+        changed = nxt_size != size or nxt.exceptAll(current).limit(1).count() > 0
+        current, size = nxt, nxt_size
+        if not changed:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")

@@ -262,3 +262,32 @@ def test_audit_counts_each_kind_of_violation(spark):
         ("fact_divida_ativa", "ref_devedor"): 1, ("fact_divida_ativa", "ref_natureza"): 1,
         ("fact_divida_ativa", "ref_situacao"): 0, ("fact_divida_ativa", "ref_tempo"): 1,
     }
+
+
+def test_co_debtor_groups_match_union_find_on_delivery(spark, small_dir):
+    feeds = read_feeds(spark, small_dir)
+    links = [(r[0], r[1]) for r in feeds.debtor_links.select("numCDA", "idPessoa").collect()
+             if r[1] is not None]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for cert, person in links:
+        find(person)
+        if cert in first:
+            a, b = find(first[cert]), find(person)
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+        else:
+            first[cert] = person
+    members = {}
+    for person in parent:
+        members.setdefault(find(person), []).append(person)
+    expected = {p: (min(ms), len(ms)) for ms in members.values() for p in ms}
+    got = {r[0]: (r[1], r[2]) for r in rows_of(debtors.co_debtor_groups(spark, feeds))}
+    assert got == expected
