@@ -22,13 +22,23 @@ DATE_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
 UNKNOWN_DATE_KEY = -1
 
 
+#: Characters trimmed around a date text: space, tab, line feed, vertical tab,
+#: form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def parse_date_text(text: Column) -> Column:
-    """The day a date text names, or null when the text is not a valid date."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    day = F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd")
-    return (F.when(trimmed.rlike(DATE_TEXT_PATTERN)
-                   & F.year(day).between(MIN_YEAR, MAX_YEAR), day)
-            .otherwise(F.lit(None).cast("date")))
+    """The day a date text names, or null when the text is not a valid date.
+
+    The layout and the year range are checked on the text (four digits compare
+    like numbers), so the date conversion runs once, only for candidates; it
+    rejects impossible days such as 2019-02-30.
+    """
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    candidate = trimmed.rlike(DATE_TEXT_PATTERN) & F.substring(trimmed, 1, 4).between(
+        f"{MIN_YEAR:04d}", f"{MAX_YEAR:04d}")
+    return F.when(candidate, F.try_to_date(F.substring(trimmed, 1, 10), "yyyy-MM-dd")).otherwise(
+        F.lit(None).cast("date"))
 
 
 def date_key(day: Column) -> Column:
