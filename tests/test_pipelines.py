@@ -291,3 +291,14 @@ def test_co_debtor_groups_match_union_find_on_delivery(spark, small_dir):
     expected = {p: (min(ms), len(ms)) for ms in members.values() for p in ms}
     got = {r[0]: (r[1], r[2]) for r in rows_of(debtors.co_debtor_groups(spark, feeds))}
     assert got == expected
+
+
+def test_written_fact_is_pruned_by_year_and_number(spark, small_dir):
+    target = os.path.join(_scratch(), "wh")
+    warehouse.refresh_warehouse(spark, read_feeds(spark, small_dir), target)
+    fact_table = warehouse.read_warehouse(spark, target)["fact_divida_ativa"]
+    assert fact_table.columns == [f.name for f in warehouse.WAREHOUSE_SCHEMAS["fact_divida_ativa"].fields]
+    lookup = fact_table.where((F.col("ano_inscricao") == 2020) & (F.col("num_cda_nk") == 1000000000004))
+    plan = lookup._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ano_inscricao" in plan
+    assert "EqualTo(num_cda_nk,1000000000004)" in plan
