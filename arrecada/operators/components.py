@@ -39,6 +39,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when no node is both a child and a parent: every edge points at a root.
+
+    Stars share no nodes then, so each star is one whole component.
+    """
+    parents = edges.select(F.col("dst").alias("node")).distinct()
+    children = edges.select(F.col("src").alias("node"))
+    return children.join(parents, "node", "left_semi").limit(1).count() == 0
+
+
 def connected_components(spark: SparkSession, edges: DataFrame,
                          max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Component label (smallest node id) of every node that has an edge.
@@ -50,17 +60,12 @@ def connected_components(spark: SparkSession, edges: DataFrame,
     current = (edges.select(F.greatest("src", "dst").alias("src"),
                             F.least("src", "dst").alias("dst"))
                .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    size = current.count()
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        nxt_size = nxt.count()
-        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
-        changed = nxt_size != size or nxt.exceptAll(current).limit(1).count() > 0
-        current, size = nxt, nxt_size
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    rounds = 0
+    while not _is_star_forest(current):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        current = _small_star(_large_star(current)).checkpoint()
+        rounds += 1
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return members.unionByName(roots).distinct()
