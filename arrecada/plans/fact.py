@@ -143,6 +143,12 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
     the line starts after all earlier lines' blocks, and the combination of a
     score and a link line takes ids ``start + Sb*L*C + cs*Lb*C + 1 ..
     + cs*cl*C``.  A missing score or link counts as one empty line.
+
+    A line delivered more than ``copies_per_block`` times is split into
+    blocks of copies before the certificate joins: the block holding copies
+    k+1..k+c takes ids ``cs*cl*k + 1 .. cs*cl*(k+c)`` of each combination.  A
+    hot line thus becomes many join rows that adaptive execution can spread
+    over tasks, and no task expands more than one block at a time.
     """
     if dims is None or dims.debtors is None:
         dims = build_dimensions(spark, feeds, debtors=True)
