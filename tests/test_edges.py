@@ -234,7 +234,7 @@ def test_lookup_of_unlinked_certificate_uses_null_member(spark):
 
 
 def test_fact_splits_hot_copied_lines_into_blocks(spark):
-    from tests.helpers import DEBTS, SCORES, LINKS
+    from tests.helpers import DEBTS, SCORES
     # Made-up hot rows: one debt line delivered seven times, one score line twice.
     debts = DEBTS + [DEBTS[1]] * 6
     scores = SCORES + [SCORES[1]]

@@ -11,7 +11,7 @@ from arrecada.plans import curves, debtors, exports, quality, reports, versions,
 from arrecada.sources.csv import read_feed_csv
 from arrecada.sources.feeds import read_feeds
 from arrecada.streaming import debts as streams
-from tests.helpers import golden_feeds, make_feeds, rows_of, same_rows
+from tests.helpers import golden_feeds, rows_of, same_rows
 
 
 def _scratch() -> str:
