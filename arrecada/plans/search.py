@@ -38,7 +38,7 @@ def _decimal_bound(value: float | int | str | Decimal) -> Column:
         raise ValueError(f"not a number: {value!r}") from exc
 
 
-def _pattern(text: str) -> str:
+def like_pattern(text: str) -> str:
     """A case-insensitive substring pattern; '%' and '_' stay wildcards.
 
     A backslash before an ordinary character is dropped, as SQL engines that
@@ -94,7 +94,7 @@ def search_debts(spark: SparkSession, feeds: Feeds, numCDA: str | int | None = N
         debts = debts.where(F.col("ano_inscricao") <= F.lit(int(maxAno)))
     types = dims.types.select("id_natureza_sk", "id_natureza_nk", "nome_natureza")
     if natureza:
-        types = types.where(F.col("nome_natureza").ilike(_pattern(natureza)))
+        types = types.where(F.col("nome_natureza").ilike(like_pattern(natureza)))
 
     statuses = dims.statuses.select("id_situacao_sk", "cod_situacao_nk")
     scores = feeds.recovery_scores.select(
