@@ -302,3 +302,47 @@ def test_written_fact_is_pruned_by_year_and_number(spark, small_dir):
     plan = lookup._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ano_inscricao" in plan
     assert "EqualTo(num_cda_nk,1000000000004)" in plan
+
+
+def _land_batches(spark, batches):
+    """Write each batch of made-up debt rows as its own file in a fresh landing folder."""
+    from arrecada.sources.feeds import FEED_SCHEMAS
+    folder = os.path.join(_scratch(), "arrivals")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, FEED_SCHEMAS["debts"]).coalesce(1).write.parquet(
+            f"{folder}/batch={i}")
+    return folder
+
+
+def test_stream_dedup_drops_copies_arriving_later(spark):
+    # Made-up lines: line 2 is delivered again in the second batch.
+    first = [(1, 2020, 1, 3, 10.0, "2020-01-01", "2020-02-01", 1, 1),
+             (2, 2020, 1, 3, 20.0, "2020-01-01", "2020-02-01", 1, 2)]
+    second = [(2, 2020, 1, 3, 20.0, "2020-01-01", "2020-02-01", 1, 2),
+              (1, 2020, 1, 13, 0.0, "2020-01-01", "2020-03-01", 1, 3)]
+    folder = _land_batches(spark, [first, second])
+    base = _scratch()
+    out = streams.dedup_debt_lines(spark, streams.debt_stream(spark, folder, max_files_per_trigger=1),
+                                   f"{base}/t", f"{base}/c")
+    assert sorted(r[8] for r in rows_of(out)) == [1, 2, 3]
+
+
+def test_stream_latest_status_ignores_late_older_dates(spark):
+    # Made-up lines: line 5 arrives last but carries an older status date than line 4.
+    first = [(7, 2020, 1, 3, 10.0, "2020-01-01", "2021-06-01", 1, 4)]
+    second = [(7, 2020, 1, 13, 0.0, "2020-01-01", "2019-01-01", 1, 5),
+              (8, 2020, 1, 3, 5.0, "2020-01-01", "junk", 1, 6)]
+    folder = _land_batches(spark, [first, second])
+    base = _scratch()
+    out = streams.latest_status(spark, streams.debt_stream(spark, folder, max_files_per_trigger=1),
+                                f"{base}/t", f"{base}/c")
+    got = {r[0]: (r[1], r[2]) for r in rows_of(out)}
+    assert got == {7: (4, 3), 8: (6, 3)}
+
+
+def test_search_pattern_keeps_wildcards_and_drops_stray_backslashes():
+    from arrecada.plans.search import like_pattern
+    assert like_pattern("taxa") == "%taxa%"
+    assert like_pattern("_SS") == "%_SS%"
+    assert like_pattern(r"\a") == "%a%"
+    assert like_pattern(r"50\%") == r"%50\%%"
