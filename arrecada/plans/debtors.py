@@ -226,3 +226,36 @@ FROM debtor_links GROUP BY 1"""
 SHARED_DOCUMENT_DEBTORS_SQL = WAREHOUSE_CTES_SQL + """
 SELECT documento, count(*) AS members, list_sort(list(id_pessoa_nk)) AS id_pessoa_nks
 FROM ddim WHERE documento IS NOT NULL GROUP BY 1 HAVING count(*) >= 2"""
+
+#: Brute-force components: labels spread along edges, each node keeping the
+#: smallest label it has seen, until no label shrinks.
+_CO_DEBTOR_GROUPS_CTES_SQL = """
+WITH RECURSIVE
+l AS (SELECT DISTINCT numCDA, idPessoa FROM debtor_links WHERE idPessoa IS NOT NULL),
+hub AS (SELECT numCDA, min(idPessoa) AS hub FROM l GROUP BY 1),
+e AS (SELECT l.idPessoa AS src, h.hub AS dst FROM l JOIN hub h USING (numCDA)
+      WHERE l.idPessoa <> h.hub
+      UNION
+      SELECT h.hub, l.idPessoa FROM l JOIN hub h USING (numCDA) WHERE l.idPessoa <> h.hub),
+nodes AS (SELECT DISTINCT idPessoa AS node FROM l),
+lab(node, label) USING KEY (node) AS (
+  SELECT node, node FROM nodes
+  UNION
+  SELECT e.dst, min(lab.label) FROM lab JOIN e ON lab.node = e.src
+  JOIN recurring.lab cur ON cur.node = e.dst
+  GROUP BY e.dst, cur.label HAVING min(lab.label) < cur.label),
+groups AS (SELECT node AS idPessoa, label AS group_id,
+                  count(*) OVER (PARTITION BY label) AS group_size FROM lab)
+"""
+
+CO_DEBTOR_GROUPS_SQL = _CO_DEBTOR_GROUPS_CTES_SQL + "SELECT * FROM groups"
+
+DEBTOR_GROUP_EXPOSURE_SQL = _CO_DEBTOR_GROUPS_CTES_SQL + """,
+latest AS (SELECT numCDA, CAST(CAST(ValSaldo AS VARCHAR) AS DECIMAL(18,2)) AS valor FROM (
+             SELECT *, row_number() OVER (PARTITION BY numCDA ORDER BY file_line DESC) AS rn
+             FROM debts) WHERE rn = 1),
+certs AS (SELECT DISTINCT g.group_id, l.numCDA FROM l JOIN groups g USING (idPessoa))
+SELECT c.group_id, max(g.group_size) AS members, count(*) AS certificados,
+       CAST(sum(t.valor) AS DECIMAL(28,2)) AS saldo
+FROM certs c JOIN (SELECT DISTINCT group_id, group_size FROM groups) g USING (group_id)
+LEFT JOIN latest t USING (numCDA) GROUP BY 1"""

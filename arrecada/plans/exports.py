@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrecada.plans import curves, reports
-from arrecada.plans.fact import build_dimensions, debt_fact
+from arrecada.plans.fact import WAREHOUSE_CTES_SQL, build_dimensions, debt_fact
 from arrecada.session import fresh_path
 from arrecada.sources.csv import read_feed_csv, write_feed_csv
 from arrecada.sources.feeds import FEED_NAMES, Feeds
@@ -132,3 +132,20 @@ def load_warehouse_to_database(spark: SparkSession, tables: dict[str, DataFrame]
     for name in ("dim_devedor", "dim_divida_natureza", "dim_cda_situacao", "dim_tempo",
                  "fact_divida_ativa"):
         tables[name].write.mode("append").jdbc(url, name, properties=properties)
+
+
+#: Brute-force SQL (DuckDB) of the flat debt table.
+FLAT_DEBT_EXPORT_SQL = WAREHOUSE_CTES_SQL + """
+SELECT f.id_divida_ativa, f.num_cda_nk, f.ano_inscricao, f.valor_saldo, f.prob_recuperacao,
+       f.flag_saldo_negativo, f.cod_fase_cobranca, t.nome_natureza, s.nome_situacao,
+       d.nome AS nome_devedor, d.tipo_pessoa, d.documento,
+       CASE WHEN f.id_tempo_cadastro_sk = -1 THEN NULL
+            ELSE strptime(CAST(f.id_tempo_cadastro_sk AS VARCHAR), '%Y%m%d')::DATE END AS data_cadastro
+FROM fact f LEFT JOIN tdim t ON f.id_natureza_sk = t.id_natureza_sk
+LEFT JOIN sdim s ON f.id_situacao_sk = s.id_situacao_sk
+LEFT JOIN ddim d ON f.id_devedor_sk = d.id_devedor_sk"""
+
+#: Brute-force SQL (DuckDB) of the CSV round trip: every row read back, none different.
+FEED_CSV_INGEST_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows_read, 0 AS mismatched_rows FROM {name}"
+    for name in FEED_NAMES)

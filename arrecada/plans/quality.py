@@ -168,3 +168,24 @@ SELECT numCDA, count(*) AS debt_rows, count(DISTINCT file_line) AS distinct_line
        count(DISTINCT codSituacaoCDA) AS distinct_statuses, min(file_line) AS first_line,
        max(file_line) AS last_line
 FROM debts GROUP BY 1 HAVING count(*) > 1"""
+
+_VALID_DATE_SQL = r"""CASE WHEN regexp_full_match(trim({c}),
+    '\d{{4}}-\d{{2}}-\d{{2}}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
+  AND year(try_strptime(substr(trim({c}), 1, 10), '%Y-%m-%d')) BETWEEN 1678 AND 2261
+  THEN CAST(try_strptime(substr(trim({c}), 1, 10), '%Y-%m-%d') AS DATE) END"""
+
+DEBT_ROW_VALIDATION_SQL = """
+WITH p AS (
+  SELECT d.*, """ + _VALID_DATE_SQL.format(c="datCadastramento") + """ AS dc,
+         """ + _VALID_DATE_SQL.format(c="DatSituacao") + """ AS ds,
+         coalesce(d.idNaturezaDivida IN (SELECT idNaturezadivida FROM debt_types), false) AS type_ok,
+         coalesce(d.codSituacaoCDA IN (SELECT codSituacaoCDA FROM debt_statuses), false) AS status_ok
+  FROM debts d)
+SELECT file_line, numCDA, list_filter([
+  CASE WHEN dc IS NULL THEN 'bad_registration_date' END,
+  CASE WHEN DatSituacao IS NOT NULL AND ds IS NULL THEN 'bad_status_date' END,
+  CASE WHEN ValSaldo < 0 THEN 'negative_balance' END,
+  CASE WHEN ValSaldo IS NULL THEN 'null_balance' END,
+  CASE WHEN NOT status_ok THEN 'unknown_status' END,
+  CASE WHEN NOT type_ok THEN 'unknown_type' END], lambda x: x IS NOT NULL) AS problems
+FROM p"""
