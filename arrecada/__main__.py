@@ -1,6 +1,10 @@
 """Run one job from the command line.
 
     python -m arrecada JOB FEEDS_DIR [--out PATH] [--format parquet|json|csv] [--show N]
+    python -m arrecada search FEEDS_DIR [--numCDA N] [--minSaldo X] [--maxSaldo X]
+        [--minAno Y] [--maxAno Y] [--natureza TEXT] [--sort-by ano|valor]
+        [--sort-order asc|desc] [--limit N] [--offset N]
+    python -m arrecada debtor FEEDS_DIR --numCDA N
     python -m arrecada --list
 
 Without ``--out`` the first rows are printed.  The session takes its master
@@ -14,7 +18,9 @@ import inspect
 import sys
 
 from arrecada import jobs
+from arrecada.plans import search
 from arrecada.session import build_session
+from arrecada.sources.feeds import read_feeds
 
 
 def job_names() -> list[str]:
@@ -32,14 +38,36 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--numCDA")
+    parser.add_argument("--minSaldo")
+    parser.add_argument("--maxSaldo")
+    parser.add_argument("--minAno", type=int)
+    parser.add_argument("--maxAno", type=int)
+    parser.add_argument("--natureza")
+    parser.add_argument("--sort-by", default="ano", choices=sorted(search.SORT_KEYS))
+    parser.add_argument("--sort-order", default="desc", choices=["asc", "desc"])
+    parser.add_argument("--limit", type=int, default=100)
+    parser.add_argument("--offset", type=int, default=0)
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(job_names()))
+        print("\n".join(["search", "debtor", *job_names()]))
         return 0
-    if args.job not in job_names() or not args.feeds_dir:
+    if args.job not in (*job_names(), "search", "debtor") or not args.feeds_dir:
         parser.error(f"unknown job or missing feeds folder: {args.job}")
     spark = build_session(args.master)
-    result = getattr(jobs, args.job)(spark, args.feeds_dir)
+    if args.job == "search":
+        result = search.search_debts(
+            spark, read_feeds(spark, args.feeds_dir), numCDA=args.numCDA, minSaldo=args.minSaldo,
+            maxSaldo=args.maxSaldo, minAno=args.minAno, maxAno=args.maxAno,
+            natureza=args.natureza, sort_by=args.sort_by, sort_order=args.sort_order,
+            limit=args.limit, offset=args.offset)
+    elif args.job == "debtor":
+        if not args.numCDA:
+            parser.error("debtor needs --numCDA")
+        result = search.debtor_of_certificate(spark, read_feeds(spark, args.feeds_dir),
+                                              int(args.numCDA))
+    else:
+        result = getattr(jobs, args.job)(spark, args.feeds_dir)
     if args.out:
         writer = result.write.mode("errorifexists")
         if args.format == "csv":

@@ -346,3 +346,17 @@ def test_search_pattern_keeps_wildcards_and_drops_stray_backslashes():
     assert like_pattern("_SS") == "%_SS%"
     assert like_pattern(r"\a") == "%a%"
     assert like_pattern(r"50\%") == r"%50\%%"
+
+
+def test_command_line_search_and_lookup(spark, small_dir):
+    from arrecada.__main__ import main
+    out = os.path.join(_scratch(), "page")
+    assert main(["search", small_dir, "--natureza", "taxa", "--sort-by", "valor",
+                 "--sort-order", "asc", "--limit", "7", "--out", out, "--format", "json"]) == 0
+    from arrecada.plans import search
+    expected = rows_of(search.search_debts(spark, read_feeds(spark, small_dir), natureza="taxa",
+                                           sort_by="valor", sort_order="asc", limit=7))
+    assert spark.read.json(out).count() == len(expected)
+    found = os.path.join(_scratch(), "debtor")
+    assert main(["debtor", small_dir, "--numCDA", "1000000000004", "--out", found]) == 0
+    assert spark.read.parquet(found).count() <= 1
