@@ -126,12 +126,11 @@ def approx_distinct_debtors_by_type(spark: SparkSession, feeds: Feeds,
     rows = weighted_fact(feeds, dims, by_debtor=True)
     has_null_member = (feeds.debtor_links.where(F.col("idPessoa").isNull())
                        .select(F.lit(True)).limit(1).scalar())
-    members = rows.where(F.col("idPessoa").isNotNull()
-                         | F.coalesce(has_null_member, F.lit(False)))
-    typed = members.join(dims.types.select("id_natureza_sk", "nome_natureza"), "id_natureza_sk")
+    is_member = F.col("idPessoa").isNotNull() | F.coalesce(has_null_member, F.lit(False))
+    typed = rows.join(dims.types.select("id_natureza_sk", "nome_natureza"), "id_natureza_sk")
     return typed.groupBy("nome_natureza").agg(
-        F.approx_count_distinct(F.struct("idPessoa"), relative_sd).cast("double")
-        .alias("devedores"))
+        F.approx_count_distinct(F.when(is_member, F.struct("idPessoa")), relative_sd)
+        .cast("double").alias("devedores"))
 
 
 def co_debtor_counts(feeds: Feeds) -> DataFrame:

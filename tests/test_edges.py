@@ -244,3 +244,9 @@ def test_fact_splits_hot_copied_lines_into_blocks(spark):
     assert blocked == plain
     assert [r[0] for r in plain] == list(range(1, len(plain) + 1))
     assert sum(1 for r in plain if r[1] == 102) == 7 * 2 * 2
+
+
+def test_distinct_debtors_reads_zero_for_types_without_debtors(spark):
+    feeds = golden_feeds(spark, debtor_links=[(101, 10, 1)])
+    got = dict(rows_of(debtors.approx_distinct_debtors_by_type(spark, feeds)))
+    assert got == {"IPTU/Taxas - Casa": 1.0, "ITBI - Multa": 0.0, "ISS": 0.0}
