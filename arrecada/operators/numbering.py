@@ -113,8 +113,8 @@ def exclusive_prefix_sum(df: DataFrame, order: str, value: str, out: str,
     if not groups:
         totals = F.broadcast(totals)  # one row per range: bounded by MAX_RANGES
     joined = ranged.join(totals, keys)
-    return (joined.withColumn(out, F.col("_range_before") + F.col("_inside"))
-            .drop("_range_before", "_inside", rng))
+    result = joined.withColumn(out, F.col("_range_before") + F.col("_inside"))
+    return result.select(*df.columns, out, *extra)
 
 
 def dense_number(df: DataFrame, order: str, out: str, rows_hint: int | None = None,
