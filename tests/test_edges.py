@@ -250,3 +250,17 @@ def test_distinct_debtors_reads_zero_for_types_without_debtors(spark):
     feeds = golden_feeds(spark, debtor_links=[(101, 10, 1)])
     got = dict(rows_of(debtors.approx_distinct_debtors_by_type(spark, feeds)))
     assert got == {"IPTU/Taxas - Casa": 1.0, "ITBI - Multa": 0.0, "ISS": 0.0}
+
+
+def test_curve_reaches_one_hundred_for_full_categories(spark, small_dir):
+    from arrecada.sources.feeds import read_feeds
+    feeds = read_feeds(spark, small_dir)
+    sizes = dict(curves.positive_balances(spark, feeds).groupBy("categoria")
+                 .agg(F.sum("_w")).collect())
+    last = [r for r in rows_of(curves.cumulative_balance_curve(spark, feeds)) if r[0] == 100]
+    assert len(last) == 1
+    for name, share in zip(("IPTU", "ISS", "Taxas", "Multas", "ITBI"), last[0][1:]):
+        if sizes.get(name, 0) >= 100:
+            assert share == pytest.approx(100.0)
+    shares = [r[1] for r in rows_of(curves.cumulative_balance_curve(spark, feeds))]
+    assert shares == sorted(shares)
