@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from arrecada.session import work_dir
 
-MAX_ROUNDS = 100
-
 
 def _neighbours(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
@@ -40,17 +38,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when no node is both a child and a parent: every edge points at a root.
+    """True when every child has one parent and no parent is a child itself.
 
     Stars share no nodes then, so each star is one whole component.
     """
-    parents = edges.select(F.col("dst").alias("node")).distinct()
-    children = edges.select(F.col("src").alias("node"))
-    return children.join(parents, "node", "left_semi").limit(1).count() == 0
+    parents = edges.select(F.col("dst").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    children = edges.select(F.col("src").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+    roles = parents.unionAll(children).groupBy("node").agg(
+        F.sum("up").alias("up"), F.max("down").alias("down"))
+    return roles.where((F.col("up") > 1) | ((F.col("up") > 0) & (F.col("down") > 0))).isEmpty()
 
 
-def connected_components(spark: SparkSession, edges: DataFrame,
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Component label (smallest node id) of every node that has an edge.
 
     ``edges`` has columns ``src`` and ``dst`` (node ids, non-null).  Returns
@@ -60,12 +59,8 @@ def connected_components(spark: SparkSession, edges: DataFrame,
     current = (edges.select(F.greatest("src", "dst").alias("src"),
                             F.least("src", "dst").alias("dst"))
                .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    rounds = 0
     while not _is_star_forest(current):
-        if rounds == max_rounds:
-            raise RuntimeError(f"components did not converge in {max_rounds} rounds")
         current = _small_star(_large_star(current)).checkpoint()
-        rounds += 1
     roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component"))
     members = current.select(F.col("src").alias("node"), F.col("dst").alias("component"))
     return members.unionByName(roots).distinct()
