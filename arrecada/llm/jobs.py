@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrecada.llm import byte_bpe, pseudonyms, quality_rules, simhash, source_mix
+from arrecada.llm import (
+    byte_bpe, pseudonyms, quality_model, quality_rules, secret_scan, simhash, source_mix,
+    token_records, vector_search, web_archive)
 from arrecada.llm.frames import read_table
 
 #: Session setting with the secret key of the pseudonyms.
@@ -61,3 +63,49 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash.near_duplicate_groups(read_table(spark, folder, "documents"))
     return groups.select("doc_id", simhash.fingerprint_hex(F.col("fingerprint")).alias("fingerprint"),
                          "component_id")
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality score of every document; a fifth of the labels is never learned from."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    scores = quality_model.quality_scores(read_table(spark, folder, "documents"),
+                                          read_table(spark, folder, "labels").where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, by kind and place."""
+    kinds = secret_scan.KINDS
+    known = kinds[:3]
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    found = read_table(spark, folder, "documents").select(
+        "doc_id", secret_scan.secret_spans(F.col("text")).alias("found"))
+    by_notation = F.filter("found", lambda s: s["kind"].isin(*known))
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in known],
+                        F.sha2(listed(by_notation), 256).alias("base_sha256"),
+                        listed(F.col("found")).alias("spans"))
+
+
+def document_token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's token ids to record files, read them back, and return checksums."""
+    index = token_records.write_records(read_table(spark, folder, "documents"))
+    return token_records.read_records(index).select(
+        F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten embeddings most similar to every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), vector_search.whole_numbers(F.col("embedding")).alias("vector"))
+    return vector_search.top_products(vectors, vectors.where(F.col("id") % 100 == 0))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, read them back, and describe each record."""
+    pages = read_table(spark, folder, "pages")
+    records = web_archive.read_archives(web_archive.write_archives(pages))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast(pages.schema["page_id"].dataType).alias("refers_to"))

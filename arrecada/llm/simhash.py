@@ -107,7 +107,9 @@ def links(distinct: DataFrame, max_bits: int = 2, full_bucket: int = FULL_BUCKET
     if max_bits not in (1, 2):
         raise ValueError("max_bits must be 1 or 2")
     masks = F.array(*[F.lit(m).cast("long") for m in _variant_masks(max_bits)])
-    variants = (distinct.select("fp", F.posexplode(masks).alias("bit", "mask"))
+    # Each fingerprint turns into many rows, so the few bytes read are spread over all tasks.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    variants = (distinct.repartition(tasks, "fp").select("fp", F.posexplode(masks).alias("bit", "mask"))
                 .select("fp", "bit", F.col("fp").bitwiseAND(F.col("mask")).alias("rest")))
     buckets = (variants.groupBy("bit", "rest")
                .agg(F.count("*").alias("size"), F.min("fp").alias("src"), F.max("fp").alias("dst"))
@@ -116,8 +118,9 @@ def links(distinct: DataFrame, max_bits: int = 2, full_bucket: int = FULL_BUCKET
     near = _distance("src", "dst") <= max_bits
     of_two = buckets.where((F.col("size") == 2) & near).select("src", "dst")
 
-    members = stored(variants.join(buckets.where(F.col("size") > 2).select("bit", "rest", "size"),
-                                   ["bit", "rest"]), "simhash-members")
+    # Buckets grow with the documents: merged, never broadcast.
+    fuller = buckets.where(F.col("size") > 2).select("bit", "rest", "size").hint("merge")
+    members = stored(variants.join(fuller, ["bit", "rest"]), "simhash-members")
     small = members.where(F.col("size") <= full_bucket)
     of_few = (small.select("bit", "rest", F.col("fp").alias("src"))
               .join(small.select("bit", "rest", F.col("fp").alias("dst")), ["bit", "rest"])
@@ -156,6 +159,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
              .agg(F.min("first_id").alias("group_id")))
     groups = (first.join(linked.join(named, "component").select("fp", "group_id"), "fp", "left")
               .select("fp", F.coalesce("group_id", "first_id").alias("component_id")))
+    groups = stored(groups, "simhash-groups")  # two plain tables: a fingerprint of many copies is split
     return (prints.join(groups, "fp", "left")
             .select(F.col("id").alias(id_column), F.col("fp").alias("fingerprint"), "component_id"))
 
