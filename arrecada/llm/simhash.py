@@ -109,7 +109,7 @@ def links(distinct: DataFrame, max_bits: int = 2, full_bucket: int = FULL_BUCKET
     masks = F.array(*[F.lit(m).cast("long") for m in _variant_masks(max_bits)])
     # Each fingerprint turns into many rows, so the few bytes read are spread over all tasks.
     tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    variants = (distinct.repartition(tasks, "fp").select("fp", F.posexplode(masks).alias("bit", "mask"))
+    variants = (distinct.repartition(tasks).select("fp", F.posexplode(masks).alias("bit", "mask"))
                 .select("fp", "bit", F.col("fp").bitwiseAND(F.col("mask")).alias("rest")))
     buckets = (variants.groupBy("bit", "rest")
                .agg(F.count("*").alias("size"), F.min("fp").alias("src"), F.max("fp").alias("dst"))
