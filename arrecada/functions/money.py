@@ -15,9 +15,11 @@ def to_cents(amount: Column) -> Column:
 
     The rounding starts from the shortest decimal form of the double, so 1.005
     becomes 1.01 and -0.004 becomes 0.00.  Values that do not fit the money
-    type become null instead of failing the job.
+    type fail the job, so that no balance vanishes from a total; NaN, which files
+    hold for a missing number, is null.
     """
-    return amount.try_cast(MONEY)
+    too_large = F.when(F.abs(amount) == float("inf"), 1e300).otherwise(amount)  # a cast makes infinity null
+    return F.when(~F.isnan(amount), too_large).cast(MONEY)
 
 
 def exact_sum(amount: Column) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from arrecada.plans import (
-    curves, debtors, dimensions, exports, fact, model, quality, reports, search, versions,
+    curves, debtors, dimensions, exports, fact, model, quality, reports, search, served, versions,
     warehouse)
 from arrecada.session import fresh_path
 from arrecada.sources.feeds import read_feeds
@@ -170,3 +170,10 @@ streaming_balance_by_type = _stream_job(
     "streaming_balance_by_type", debt_streams.balance_by_type, needs_feeds=True)
 streaming_latest_status = _stream_job("streaming_latest_status", debt_streams.latest_status)
 recovery_probability_model = _report("recovery_probability_model", model)
+
+
+def warehouse_served_reports(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The summary reports, answered from a warehouse published for this run."""
+    target = fresh_path(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, read_feeds(spark, feeds_dir), target)
+    return served.report_figures(served.open_warehouse(spark, target))

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 
 
-def source_bytes(spark: SparkSession, df: DataFrame) -> int:
-    """Total size of the files ``df`` reads, from a file-system listing (no Spark job)."""
+def source_bytes(spark: SparkSession, df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, from a file-system listing (no Spark job).
+
+    None when it reads no files, as a database table or rows in memory: its size is unknown.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
+    files = df.inputFiles()
+    if not files:
+        return None
     total = 0
-    for name in df.inputFiles():
+    for name in files:
         path = jvm.org.apache.hadoop.fs.Path(name)
         total += path.getFileSystem(conf).getFileStatus(path).getLen()
     return total
@@ -30,4 +36,4 @@ def bounded_broadcast(df: DataFrame, bound_source: DataFrame | None = None,
     """
     source = bound_source if bound_source is not None else df
     size = source_bytes(source.sparkSession, source)
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if size is not None and size <= max_bytes else df

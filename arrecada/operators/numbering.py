@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 
 #: Target number of rows in one range; a range is sorted inside one task.
 ROWS_PER_RANGE = 2_000_000
-MAX_RANGES = 50_000
 
 
 def range_count(rows: int, rows_per_range: int = ROWS_PER_RANGE) -> int:
     """How many ranges to cut ``rows`` rows into."""
-    return max(1, min(MAX_RANGES, math.ceil(rows / rows_per_range)))
+    return max(1, math.ceil(rows / rows_per_range))
 
 
 def range_bounds(df: DataFrame, column: str, ranges: int,
@@ -110,8 +109,6 @@ def exclusive_prefix_sum(df: DataFrame, order: str, value: str, out: str,
         totals = totals.withColumn(group_total, F.sum("_range_total").over(whole))
         extra = [group_total]
     totals = totals.select(*keys, "_range_before", *extra)
-    if not groups:
-        totals = F.broadcast(totals)  # one row per range: bounded by MAX_RANGES
     joined = ranged.join(totals, keys)
     result = joined.withColumn(out, F.col("_range_before") + F.col("_inside"))
     return result.select(*df.columns, out, *extra)

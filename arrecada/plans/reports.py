@@ -179,7 +179,9 @@ def balance_size_bands(spark: SparkSession, feeds: Feeds) -> DataFrame:
 
 
 def _score_band(score: F.Column) -> F.Column:
-    return F.least(F.greatest(F.floor(score * 10.0), F.lit(0)), F.lit(9)).cast("int")
+    """Tenth of the score, 0 to 9; null for a null score."""
+    band = F.least(F.greatest(F.floor(score * 10.0), F.lit(0)), F.lit(9)).cast("int")
+    return F.when(score.isNotNull(), band)
 
 
 def recovery_score_bands(spark: SparkSession, feeds: Feeds) -> DataFrame:
@@ -295,7 +297,8 @@ SELECT CAST(length(CAST(CAST(valor_saldo * 100 AS DECIMAL(38,0)) AS VARCHAR)) -
 FROM fact WHERE valor_saldo > 0 GROUP BY 1"""
 
 RECOVERY_SCORE_BANDS_SQL = WAREHOUSE_CTES_SQL + """
-SELECT CAST(least(greatest(floor(prob_recuperacao * 10.0), 0), 9) AS INTEGER) AS faixa,
+SELECT CASE WHEN prob_recuperacao IS NOT NULL
+            THEN CAST(least(greatest(floor(prob_recuperacao * 10.0), 0), 9) AS INTEGER) END AS faixa,
        count(*) AS quantidade, CAST(sum(valor_saldo) AS DECIMAL(28,2)) AS saldo
 FROM fact GROUP BY 1"""
 

@@ -10,13 +10,12 @@ Ties are broken by the fact key order: debt line, score line, link line.
 
 from __future__ import annotations
 
-from decimal import Decimal, InvalidOperation
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal, InvalidOperation
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrecada.functions.categories import UNKNOWN_DEBTOR_NAME
-from arrecada.functions.money import MONEY
 from arrecada.operators.numbering import replicate
 from arrecada.plans.dimensions import debtor_attributes, debtor_master_records
 from arrecada.plans.fact import WAREHOUSE_CTES_SQL, build_dimensions, keyed_debts
@@ -24,20 +23,39 @@ from arrecada.plans.reports import AS_OF_YEAR
 from arrecada.sources.feeds import Feeds
 
 MAX_PAGE = 500
+#: No balance of the warehouse's money type reaches this.
+BEYOND_BALANCES = Decimal(10) ** 16
 SORT_KEYS = {"ano": "ano_inscricao", "valor": "valor_saldo"}
 
 #: An example certificate number used by the single-certificate jobs.
 EXAMPLE_CERTIFICATE = 1000000000004
 
 
-def _decimal_bound(value: float | int | str | Decimal) -> Column:
-    """A balance bound as the decimal the user wrote, so it compares exactly."""
+def balance_bound(value: float | int | str | Decimal, rounding: str) -> Column:
+    """A balance bound in cents, rounded so that the same balances lie within it.
+
+    ``rounding`` is ``ROUND_CEILING`` for a lower bound and ``ROUND_FLOOR`` for
+    an upper one.  Bounds beyond every balance stay beyond it.
+    """
     try:
-        return F.lit(Decimal(str(value))).cast(MONEY)
+        exact = min(max(Decimal(str(value)), -BEYOND_BALANCES), BEYOND_BALANCES)
+        return F.lit(exact.quantize(Decimal("0.01"), rounding))
     except InvalidOperation as exc:
         raise ValueError(f"not a number: {value!r}") from exc
 
 
+def check_page(sort_by: str, sort_order: str, limit: int, offset: int) -> None:
+    """Raise ``ValueError`` naming the argument that a search does not accept."""
+    if sort_by not in SORT_KEYS:
+        raise ValueError(f"sort_by must be one of {', '.join(SORT_KEYS)}")
+    if sort_order not in ("asc", "desc"):
+        raise ValueError("sort_order must be 'asc' or 'desc'")
+    if not 0 < limit <= MAX_PAGE:
+        raise ValueError(f"limit must be in 1..{MAX_PAGE}")
+    if offset < 0:
+        raise ValueError("offset must be >= 0")
+
+
 def like_pattern(text: str) -> str:
     """A case-insensitive substring pattern; '%' and '_' stay wildcards.
 
@@ -68,13 +86,7 @@ def search_debts(spark: SparkSession, feeds: Feeds, numCDA: str | int | None = N
     ``natureza`` matches type names containing it, ignoring case but not
     accents.  Descending order puts unknown balances first, ascending last.
     """
-    if not 0 < limit <= MAX_PAGE:
-        raise ValueError(f"limit must be in 1..{MAX_PAGE}")
-    if offset < 0:
-        raise ValueError("offset must be >= 0")
-    if sort_order not in ("asc", "desc"):
-        raise ValueError("sort_order must be 'asc' or 'desc'")
-    sort_col = SORT_KEYS.get(sort_by, "ano_inscricao")
+    check_page(sort_by, sort_order, limit, offset)
 
     dims = build_dimensions(spark, feeds)
     debts = keyed_debts(feeds, dims)
@@ -85,9 +97,9 @@ def search_debts(spark: SparkSession, feeds: Feeds, numCDA: str | int | None = N
             raise ValueError(f"numCDA must be a whole number: {numCDA!r}") from exc
         debts = debts.where(F.col("numCDA") == F.lit(number))
     if minSaldo is not None:
-        debts = debts.where(F.col("valor_saldo") >= _decimal_bound(minSaldo))
+        debts = debts.where(F.col("valor_saldo") >= balance_bound(minSaldo, ROUND_CEILING))
     if maxSaldo is not None:
-        debts = debts.where(F.col("valor_saldo") <= _decimal_bound(maxSaldo))
+        debts = debts.where(F.col("valor_saldo") <= balance_bound(maxSaldo, ROUND_FLOOR))
     if minAno is not None:
         debts = debts.where(F.col("ano_inscricao") >= F.lit(int(minAno)))
     if maxAno is not None:
@@ -100,12 +112,15 @@ def search_debts(spark: SparkSession, feeds: Feeds, numCDA: str | int | None = N
     scores = feeds.recovery_scores.select(
         "numCDA", F.col("file_line").alias("_s_line"), "probRecuperacao")
     links = feeds.debtor_links.groupBy("numCDA").agg(F.count(F.lit(1)).alias("_links"))
-    rows = (debts.join(types, "id_natureza_sk").join(statuses, "id_situacao_sk")
-            .join(scores, "numCDA", "left").join(links, "numCDA", "left")
+    key = F.col(SORT_KEYS[sort_by])
+    primary = key.desc_nulls_first() if sort_order == "desc" else key.asc_nulls_last()
+    # Every debt row gives at least one result row, so the page lies within the
+    # results of the first ``offset + limit`` debt rows.
+    first = (debts.join(types, "id_natureza_sk").join(statuses, "id_situacao_sk")
+             .orderBy(primary, F.col("file_line")).limit(offset + limit))
+    rows = (first.join(scores, "numCDA", "left").join(links, "numCDA", "left")
             .withColumn("_links", F.coalesce(F.col("_links"), F.lit(1))))
     rows = replicate(rows, "_links", "_link_copy")
-    key = F.col(sort_col)
-    primary = key.desc_nulls_first() if sort_order == "desc" else key.asc_nulls_last()
     page = (rows.orderBy(primary, F.col("file_line"), F.col("_s_line"), F.col("_link_copy"))
             .offset(offset).limit(limit))
     return page.select(

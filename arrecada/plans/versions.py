@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arrecada.functions.dates import parse_date_text
 from arrecada.session import fresh_path
-from arrecada.sources.versioned import commit, current_version, new_version
+from arrecada.sources.versioned import current_version, new_version, publish
 from arrecada.sources.feeds import FEED_SCHEMAS, Feeds
 
 DEBT_COLUMNS = [f.name for f in FEED_SCHEMAS["debts"].fields]
@@ -62,7 +62,7 @@ def upsert_by_arrival(spark: SparkSession, state_path: str, batch: DataFrame) ->
         merged = merged.unionByName(current)
     version = new_version(spark, state_path)
     latest_line(merged).write.mode("errorifexists").parquet(f"{version}/table")
-    commit(spark, version)
+    publish(spark, version)
     return spark.read.parquet(f"{version}/table")
 
 

@@ -68,11 +68,15 @@ class Feeds:
 def read_feed(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """Read one feed stored as Parquet at ``{feeds_dir}/{name}.parquet``.
 
-    The declared schema is given to the reader, so no file is opened to infer
-    one; Parquet binds the columns by name.
+    Columns are bound by name.  A column that the files lack is an error, not
+    a column of nulls.
     """
     path = f"{feeds_dir.rstrip('/')}/{name}.parquet"
-    return conform(spark.read.schema(FEED_SCHEMAS[name]).parquet(path), name)
+    found = spark.read.parquet(path)
+    missing = {c.lower() for c in FEED_SCHEMAS[name].names} - {c.lower() for c in found.columns}
+    if missing:
+        raise ValueError(f"feed {name} at {path} has no column {', '.join(sorted(missing))}")
+    return conform(found, name)
 
 
 def read_feeds(spark: SparkSession, feeds_dir: str) -> Feeds:

@@ -3,8 +3,8 @@
 A table (or a set of tables) lives under a root folder as numbered versions
 ``v-00000001``, ``v-00000002``, ...  Each write goes to a fresh attempt folder
 inside its version; the version is published by creating its ``_COMMITTED``
-file, which names the attempt and is created only after every write
-succeeded.  Readers take the highest published version, so they see either
+file, which names the attempt.  It is written under another name and renamed
+after every write succeeded; an empty one does not count.  Readers take the highest published version, so they see either
 the old or the new contents, never a mix.  Nothing is ever deleted or
 renamed: an interrupted attempt is simply never published.
 """
@@ -64,14 +64,26 @@ def commit(spark: SparkSession, attempt: str) -> bool:
     version_dir, name = attempt.rstrip("/").rsplit("/", 1)
     fs, _, jvm = _fs(spark, version_dir)
     marker = jvm.org.apache.hadoop.fs.Path(f"{version_dir}/{COMMIT_FILE}")
-    if fs.exists(marker):
+    if _read_commit(spark, version_dir):
         return False
-    out = fs.create(marker, False)
+    written = jvm.org.apache.hadoop.fs.Path(f"{version_dir}/_{name}")
+    out = fs.create(written, False)
     try:
         out.write(bytearray(name.encode("utf-8")))
     finally:
         out.close()
-    return True
+    if fs.exists(marker):  # left empty by a commit that was cut off
+        out = fs.create(marker, True)
+        out.write(bytearray(name.encode("utf-8")))
+        out.close()
+        return True
+    return bool(fs.rename(written, marker))
+
+
+def publish(spark: SparkSession, attempt: str) -> None:
+    """``commit`` for callers whose rows would be lost otherwise: raises when it is too late."""
+    if not commit(spark, attempt):
+        raise RuntimeError(f"another run has published this version first; {attempt} stays unpublished")
 
 
 def is_published(spark: SparkSession, root: str, number: int) -> bool:

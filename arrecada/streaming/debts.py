@@ -21,7 +21,7 @@ from arrecada.plans.fact import certificate_feed_counts
 from arrecada.plans.dimensions import debt_type_dimension
 from arrecada.plans.versions import STATE_COLUMNS, status_rank
 from arrecada.sources.feeds import FEED_SCHEMAS, Feeds
-from arrecada.sources.versioned import commit, current_version, is_published, new_version
+from arrecada.sources.versioned import current_version, is_published, new_version, publish
 
 
 #: Landing table: every debt column plus the two parsed dates.
@@ -102,7 +102,7 @@ def _publish_each_batch(spark: SparkSession, target: str, merge=None):
             table = merge(spark.read.parquet(previous), batch)
         attempt = new_version(spark, target, number)
         table.write.mode("errorifexists").parquet(attempt)
-        commit(spark, attempt)
+        publish(spark, attempt)
     return write
 
 
