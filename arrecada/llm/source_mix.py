@@ -16,10 +16,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrecada.llm.frames import stored
+
 
 #: Without given weights, a source weighs its share of the text to this power,
 #: which draws more from small sources than they hold.
 TEMPERATURE = 0.5
+#: Rates of up to so many sources are sent to every task.
+FEW_SOURCES = 10_000
 
 
 def _uniform(*parts: Column) -> Column:
@@ -64,12 +68,13 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str, float] | None = None
         weight = F.coalesce(F.try_element_at(given, F.col("source")).cast("double"), F.lit(0.0))
     else:
         weight = F.lit(0.0)
-    weighted = sizes.withColumn("weight", weight)
-    whole = weighted.agg(F.sum("weight").alias("all_weights"), F.sum("chars").alias("all_chars"))
-    wanted = F.lit(total_chars).cast("double") if total_chars is not None else F.col("all_chars")
-    rate = F.when(F.col("all_weights") > 0,
-                  wanted * F.col("weight") / F.col("all_weights") / F.col("chars")).otherwise(0.0)
-    return weighted.join(F.broadcast(whole)).select("source", "chars", rate.alias("rate"))
+    weighted = stored(sizes.withColumn("weight", weight), "source-sizes")
+    whole = weighted.agg(F.sum("weight").alias("weight"), F.sum("chars").alias("chars")).first()
+    if not whole["weight"]:
+        return weighted.select("source", "chars", F.lit(0.0).alias("rate"))
+    wanted = total_chars if total_chars is not None else whole["chars"]
+    return weighted.select("source", "chars", (
+        F.lit(wanted / whole["weight"]) * F.col("weight") / F.col("chars")).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, seed: int = 0,
@@ -83,7 +88,10 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     and a text get the same count.
     """
     rates = repetition_rates(docs, weights, text_column, source_column, total_chars)
+    few = rates.count() <= FEW_SOURCES
     rates = rates.select("source", F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).alias("steps"))
+    if few:  # else the documents are dealt out by source, and adaptive execution splits large ones
+        rates = F.broadcast(rates)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     doc = lambda name: F.col("doc").getField(name)
     drawn = _uniform(F.lit(seed), doc(id_column), doc(text_column))
