@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -45,17 +44,22 @@ class Vocabulary:
         pairs = (line.split() for line in file.splitlines() if line)
         self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.bytes = {i: token for token, i in self.ids.items()}
+        self.table = np.full(max(self.bytes) + 1, None, object)  # the same, by position
+        for i, token in self.bytes.items():
+            self.table[i] = token
         self.longest = max(map(len, self.ids))
         self.finder = ahocorasick.Automaton()  # of characters 0 to 255, one for each byte
         for token, i in self.ids.items():
             self.finder.add_word(token.decode("latin-1"), (len(token), i))
         self.finder.make_automaton()
-        self._stays: dict[tuple[int, int], bool] = {}
+        self._halves: dict[int, list[int]] = {}
+        self.known: dict[tuple[int, int], bool] = {}  # what ``stays`` found
 
-    def merged(self, data: bytes) -> list[int]:
-        """Encoding by the definition: merge the neighbours of lowest rank, leftmost first."""
+    def merged(self, data: bytes, down_to: int = 1) -> list[int]:
+        """Encoding by the definition: merge the neighbours of lowest rank, leftmost first,
+        as long as there are more than ``down_to`` parts."""
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > down_to:
             ranks = [self.ids.get(a + b, len(self.ids)) for a, b in zip(parts, parts[1:])]
             low = min(ranks)
             if low == len(self.ids):
@@ -64,15 +68,35 @@ class Vocabulary:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return [self.ids[p] for p in parts]
 
+    def halves(self, token: int) -> list[int]:
+        """The two tokens whose merge made ``token``."""
+        found = self._halves.get(token)
+        if found is None:
+            found = self._halves[token] = self.merged(self.bytes[token], down_to=2)
+        return found
+
     def stays(self, left: int, right: int) -> bool:
-        """Whether two tokens, written next to each other, encode to themselves."""
-        pair = (left, right)
-        known = self._stays.get(pair)
-        if known is None:
-            known = self.merged(self.bytes[left] + self.bytes[right]) == [left, right]
-            if len(self._stays) < REMEMBERED:
-                self._stays[pair] = known
-        return known
+        """Whether two tokens, written next to each other, encode to themselves.
+
+        Merges happen in rising order of rank, single bytes having the lowest.
+        So undo the later merge on either side of the seam, again and again: if
+        the neighbours at the seam could merge before what was undone last, they
+        would have, and the two tokens would never have come about.
+        """
+        pair, undone, stays = (left, right), len(self.ids), None
+        while stays is None:
+            seam = self.ids.get(self.bytes[left] + self.bytes[right])
+            if seam is not None and seam < undone:
+                stays = False
+            elif len(self.bytes[max(left, right)]) == 1:
+                stays = True
+            elif left > right:
+                undone, left = left, self.halves(left)[1]
+            else:  # of equal merges the left one comes first, and so does the seam's
+                undone, right = right + 1, self.halves(right)[0]
+        if len(self.known) < REMEMBERED:
+            self.known[pair] = stays
+        return stays
 
 
 class PrefixTable:
@@ -82,19 +106,27 @@ class PrefixTable:
         self.vocabulary, self.data, self.last = vocabulary, b"", []
         self.append(data)
 
-    def _entries(self, data: bytes, last: list[int]) -> Iterator[int]:
-        """Adds to ``last`` what is missing for ``data``, one entry at a time."""
-        stays, first = self.vocabulary.stays, max(0, len(last) - self.vocabulary.longest)
+    def _fill(self, data: bytes, last: list[int], enough: Callable[[int], bool] | None = None) -> None:
+        """Adds to ``last`` what is missing for ``data``, until ``enough`` says so of an entry."""
+        known, stays, done = self.vocabulary.known.get, self.vocabulary.stays, len(last)
+        first = max(0, done - self.vocabulary.longest)
         for end, (size, token) in self.vocabulary.finder.iter(data.decode("latin-1"), first):
-            if end == len(last) and (size > end or stays(last[end - size], token)):
-                last.append(token)
-                yield token
+            if end != done:
+                continue  # this prefix has its token
+            if size <= end:
+                left = last[end - size]
+                stay = known((left, token))
+                if not (stays(left, token) if stay is None else stay):
+                    continue
+            last.append(token)
+            done += 1
+            if enough and enough(token):
+                return
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end; earlier entries stay valid."""
         self.data += more
-        for _ in self._entries(self.data, self.last):
-            pass
+        self._fill(self.data, self.last)
         if len(self.last) < len(self.data):
             raise ValueError(f"the vocabulary has no token for byte {self.data[len(self.last)]}")
 
@@ -107,11 +139,14 @@ class PrefixTable:
         """
         data, old = self.data[:start] + new + self.data[stop:], self.last[stop:]
         last, same = self.last[:start], 0
-        for token in self._entries(data, last):
+
+        def as_before(token: int) -> bool:
+            nonlocal same
             before = len(last) - start - len(new)
             same = same + 1 if before > 0 and old[before - 1] == token else 0
-            if same == self.vocabulary.longest:
-                break
+            return same == self.vocabulary.longest
+
+        self._fill(data, last, as_before)
         made = len(last) - start
         self.data, self.last = data, last + old[made - len(new):] if len(last) < len(data) else last
         return made
@@ -126,22 +161,28 @@ class PrefixTable:
 
 
 class Encoder(dict):
-    """Encodes whole texts, remembering the token ids of the pieces met first."""
+    """Encodes whole texts, remembering the token ids of the pieces met first.
+
+    The ids of a piece are kept as the bytes of 32-bit integers: they take
+    little memory, and those of a text are joined in one go.
+    """
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = BYTE_LEVEL):
         super().__init__()
         self.vocabulary, self.splitter = vocabulary, Splitter(pattern)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        tokens = tuple(PrefixTable(self.vocabulary, piece.encode("utf-8")).tokens())
+    def __missing__(self, piece: str) -> bytes:
+        data = piece.encode("utf-8")
+        whole = self.vocabulary.ids.get(data)
+        found = PrefixTable(self.vocabulary, data).tokens() if whole is None else [whole]
+        tokens = np.array(found, np.int32).tobytes()
         if len(self) < REMEMBERED:
             self[piece] = tokens
         return tokens
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of ``text``, each piece encoded separately."""
-        pieces = self.splitter.pieces(text)
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32)
+        return np.frombuffer(b"".join(map(self.__getitem__, self.splitter.pieces(text))), np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -177,8 +218,8 @@ def decode(ids: Column, ranks: bytes | None = None) -> Column:
 
     @F.arrow_udf(BinaryType())
     def data(lists: pa.Array) -> pa.Array:
-        of = _encoder(ranks, BYTE_LEVEL).vocabulary.bytes.__getitem__
-        return pa.array([None if x is None else b"".join(map(of, x.values.to_pylist()))
-                         for x in (y if y.is_valid else None for y in lists)], pa.binary())
+        table = _encoder(ranks, BYTE_LEVEL).vocabulary.table
+        return pa.array([b"".join(table[x.values.to_numpy()].tolist()) if x.is_valid else None
+                         for x in lists], pa.binary())
 
     return data(ids)
