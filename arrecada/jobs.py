@@ -13,6 +13,7 @@ from arrecada.plans import (
     curves, debtors, dimensions, exports, fact, model, quality, reports, search, served, versions,
     warehouse)
 from arrecada.session import fresh_path
+from arrecada.sources.csv import read_feeds_csv
 from arrecada.sources.feeds import read_feeds
 from arrecada.streaming import debts as debt_streams
 
@@ -90,6 +91,7 @@ balance_size_bands = _report("balance_size_bands")
 recovery_score_bands = _report("recovery_score_bands")
 recovery_score_calibration = _report("recovery_score_calibration")
 expected_recovery_by_type = _report("expected_recovery_by_type")
+recovery_by_collection_phase = _report("recovery_by_collection_phase")
 registrations_by_month = _report("registrations_by_month")
 registrations_by_weekday = _report("registrations_by_weekday")
 full_balance_curve = _report("full_balance_curve", curves)
@@ -141,6 +143,8 @@ unmatched_debt_codes = _feed_check("unmatched_debt_codes", quality)
 orphan_feed_rows = _feed_check("orphan_feed_rows", quality)
 duplicate_certificate_report = _feed_check("duplicate_certificate_report", quality)
 latest_certificate_version = _feed_check("latest_certificate_version", versions)
+certificate_history = _feed_check("certificate_history", versions)
+open_certificates_by_month = _feed_check("open_certificates_by_month", versions)
 debt_row_validation = _report("debt_row_validation", quality)
 certificate_upsert_by_arrival = _report("certificate_upsert_by_arrival", versions)
 integrity_audit = _report("integrity_audit", warehouse)
@@ -177,3 +181,12 @@ def warehouse_served_reports(spark: SparkSession, feeds_dir: str) -> DataFrame:
     target = fresh_path(spark, "warehouse")
     warehouse.refresh_warehouse(spark, read_feeds(spark, feeds_dir), target)
     return served.report_figures(served.open_warehouse(spark, target))
+
+
+def load_source_files(spark: SparkSession, files_dir: str, target: str | None = None) -> DataFrame:
+    """Publish the warehouse at ``target`` from the seven feeds as CSV files, with or without
+    line numbers (``{files_dir}/{feed}``); return its fact rows with their names."""
+    feeds = read_feeds_csv(spark, files_dir)
+    target = target or fresh_path(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, feeds, target)
+    return served.named_fact(served.open_warehouse(spark, target))

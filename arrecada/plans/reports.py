@@ -213,6 +213,21 @@ def expected_recovery_by_type(spark: SparkSession, feeds: Feeds) -> DataFrame:
                                              expected.alias("recuperacao_esperada"))
 
 
+def recovery_by_collection_phase(spark: SparkSession, feeds: Feeds) -> DataFrame:
+    """Positive balance and expected recovery per collection phase and tax category.
+
+    ``saldo_com_score`` is the part of the balance whose rows have a score, and
+    ``recuperacao_esperada`` that part times its scores.
+    """
+    rows = typed_rows(spark, feeds, by_score=True).where(F.col("valor_saldo") > 0)
+    score = F.col("prob_recuperacao")
+    scored = F.when(score.isNotNull(), weighted_amount(F.col("valor_saldo"), F.col("_w")))
+    return rows.groupBy("cod_fase_cobranca", "categoria").agg(
+        _rows().alias("quantidade"), _saldo().alias("saldo"),
+        F.coalesce(exact_sum(scored), F.lit(0).cast("decimal(28,2)")).alias("saldo_com_score"),
+        F.sum(F.col("valor_saldo").cast("double") * score * F.col("_w")).alias("recuperacao_esperada"))
+
+
 def registrations_by_month(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Fact rows and balance per registration month; unknown dates are (-1, -1)."""
     dims = build_dimensions(spark, feeds, calendar=True)
@@ -314,6 +329,14 @@ SELECT nome_natureza, CAST(sum(valor_saldo) AS DECIMAL(28,2)) AS saldo,
        sum(CAST(valor_saldo AS DOUBLE) * prob_recuperacao) AS recuperacao_esperada
 FROM categorised WHERE valor_saldo > 0 AND prob_recuperacao IS NOT NULL GROUP BY 1"""
 
+RECOVERY_BY_COLLECTION_PHASE_SQL = WAREHOUSE_CTES_SQL + """
+SELECT cod_fase_cobranca, categoria, count(*) AS quantidade,
+       CAST(sum(valor_saldo) AS DECIMAL(28,2)) AS saldo,
+       CAST(coalesce(sum(valor_saldo) FILTER (WHERE prob_recuperacao IS NOT NULL), 0) AS DECIMAL(28,2))
+         AS saldo_com_score,
+       sum(CAST(valor_saldo AS DOUBLE) * prob_recuperacao) AS recuperacao_esperada
+FROM categorised WHERE valor_saldo > 0 GROUP BY 1, 2"""
+
 _CALENDAR_JOIN_SQL = """,
 cal AS (SELECT CAST(strftime(day, '%Y%m%d') AS INTEGER) AS id_tempo_sk, year(day) AS ano,
                month(day) AS mes, dayname(day) AS dia_da_semana

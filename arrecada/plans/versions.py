@@ -8,10 +8,13 @@ map-side, so a certificate with many versions never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from arrecada.functions.categories import STATUS_CANCELLED, STATUS_PAID, tax_category
 from arrecada.functions.dates import parse_date_text
+from arrecada.plans.dimensions import debt_type_dimension, status_dimension
+from arrecada.plans.fact import WAREHOUSE_CTES_SQL
 from arrecada.session import fresh_path
 from arrecada.sources.versioned import current_version, new_version, publish
 from arrecada.sources.feeds import FEED_SCHEMAS, Feeds
@@ -27,12 +30,13 @@ def status_rank(status_date: F.Column, file_line: F.Column) -> F.Column:
                     file_line.alias("line"))
 
 
-def latest_by_status_date(rows: DataFrame) -> DataFrame:
-    """Per certificate, the row with the best ``status_rank`` (rows need ``status_date``)."""
-    chosen = F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]]),
+def latest_by_status_date(rows: DataFrame, columns: list[str] = STATE_COLUMNS[1:]) -> DataFrame:
+    """``columns`` of the row with the best ``status_rank`` per certificate
+    (rows need ``status_date``)."""
+    chosen = F.max_by(F.struct(*[F.col(c) for c in columns]),
                       status_rank(F.col("status_date"), F.col("file_line")))
     return (rows.groupBy("numCDA").agg(chosen.alias("_s"))
-            .select("numCDA", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]]))
+            .select("numCDA", *[F.col(f"_s.{c}").alias(c) for c in columns]))
 
 
 def latest_certificate_version(feeds: Feeds) -> DataFrame:
@@ -41,6 +45,54 @@ def latest_certificate_version(feeds: Feeds) -> DataFrame:
     return latest_by_status_date(rows)
 
 
+def certificate_history(feeds: Feeds) -> DataFrame:
+    """Every status and balance a certificate had, with the days from and until which it held.
+
+    Rows of one status date are one version, described by the last line among
+    them.  An unknown date comes first.  ``valid_to`` is the day the next version
+    starts, null for the current one.  Versions are chosen before the window
+    runs, so it sorts no more rows of a certificate than there are dates.
+    """
+    last = F.max_by(F.struct("file_line", "codSituacaoCDA", "ValSaldo"), F.col("file_line"))
+    found = (feeds.debts.withColumn("valid_from", parse_date_text(F.col("DatSituacao")))
+             .groupBy("numCDA", "valid_from").agg(last.alias("_v")))
+    in_time = Window.partitionBy("numCDA").orderBy(F.asc_nulls_first("valid_from"))
+    until = F.lead("valid_from").over(in_time)  # only the first date can be null
+    return found.select("numCDA", "_v.file_line", "valid_from", until.alias("valid_to"),
+                        until.isNull().alias("is_current"), "_v.codSituacaoCDA", "_v.ValSaldo")
+
+
+def open_certificates_by_month(feeds: Feeds) -> DataFrame:
+    """Certificates registered, settled and still open per tax category and month.
+
+    Each certificate counts once, by its current version.  It opens in its
+    registration month; a paid or cancelled one closes in the month of its status
+    date.  Certificates without the dates this needs are left out.
+    """
+    rows = (feeds.debts.withColumn("status_date", parse_date_text(F.col("DatSituacao")))
+            .withColumn("opened", parse_date_text(F.col("datCadastramento"))))
+    current = latest_by_status_date(
+        rows, ["idNaturezaDivida", "codSituacaoCDA", "status_date", "opened"])
+    types = debt_type_dimension(feeds).select("id_natureza_nk", "nome_natureza")
+    closing = status_dimension(feeds).where(
+        F.col("nome_situacao").isin(STATUS_PAID, STATUS_CANCELLED)).select("cod_situacao_nk")
+    closed = F.col("cod_situacao_nk").isNotNull()
+    known = (current.join(types, F.col("idNaturezaDivida") == F.col("id_natureza_nk"), "left")
+             .join(closing, F.col("codSituacaoCDA") == F.col("cod_situacao_nk"), "left")
+             .where(F.col("opened").isNotNull() & (~closed | F.col("status_date").isNotNull())))
+    month = lambda day: F.trunc(day, "month").alias("mes")
+    events = known.select(
+        tax_category(F.col("nome_natureza")).alias("categoria"),
+        F.explode(F.array_compact(F.array(
+            F.struct(month(F.col("opened")), F.lit(1).alias("a"), F.lit(0).alias("e")),
+            F.when(closed, F.struct(month(F.col("status_date")), F.lit(0).alias("a"),
+                                    F.lit(1).alias("e")))))).alias("_m"))
+    months = events.groupBy("categoria", "_m.mes").agg(
+        F.sum("_m.a").alias("abertas"), F.sum("_m.e").alias("encerradas"))
+    so_far = Window.partitionBy("categoria").orderBy("mes")
+    return months.withColumn("em_aberto", F.sum(F.col("abertas") - F.col("encerradas")).over(so_far))
+
+
 def latest_line(rows: DataFrame) -> DataFrame:
     """Per certificate, the debt row with the greatest file line (all debt columns)."""
     chosen = F.max_by(F.struct(*[F.col(c) for c in DEBT_COLUMNS]), F.col("file_line"))
@@ -95,3 +147,34 @@ SELECT numCDA, anoInscricao, idNaturezaDivida, codSituacaoCDA, ValSaldo, datCada
        DatSituacao, codFaseCobranca, file_line
 FROM (SELECT *, row_number() OVER (PARTITION BY numCDA ORDER BY file_line DESC) AS rn FROM debts)
 WHERE rn = 1"""
+
+CERTIFICATE_HISTORY_SQL = """
+WITH p AS (SELECT *, CASE WHEN """ + _DATE_OK.format(c="DatSituacao") + """
+  THEN CAST(try_strptime(substr(trim(DatSituacao), 1, 10), '%Y-%m-%d') AS DATE) END AS valid_from
+  FROM debts),
+v AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY numCDA, valid_from
+                                                 ORDER BY file_line DESC) = 1)
+SELECT numCDA, file_line, valid_from, valid_to, valid_to IS NULL AS is_current,
+       codSituacaoCDA, ValSaldo
+FROM (SELECT *, (SELECT min(n.valid_from) FROM v n WHERE n.numCDA = v.numCDA
+          AND (v.valid_from IS NULL OR n.valid_from > v.valid_from)) AS valid_to FROM v)"""
+
+OPEN_CERTIFICATES_BY_MONTH_SQL = WAREHOUSE_CTES_SQL + """,
+cur AS (SELECT * FROM pdebts QUALIFY row_number() OVER (PARTITION BY numCDA
+          ORDER BY data_situacao IS NOT NULL DESC, data_situacao DESC, file_line DESC) = 1),
+c AS (SELECT coalesce((SELECT any_value(g.categoria) FROM categorised g JOIN tdim t USING (id_natureza_sk)
+                       WHERE t.id_natureza_nk = cur.idNaturezaDivida), 'Outros') AS categoria,
+        data_cadastro AS a,
+        CASE WHEN codSituacaoCDA IN (SELECT cod_situacao_nk FROM sdim
+               WHERE nome_situacao IN ('Paga', 'Cancelada')) THEN data_situacao END AS e,
+        coalesce(codSituacaoCDA IN (SELECT cod_situacao_nk FROM sdim WHERE cod_situacao_nk IS NOT NULL
+               AND nome_situacao IN ('Paga', 'Cancelada')), false) AS closed FROM cur),
+k AS (SELECT * FROM c WHERE a IS NOT NULL AND (NOT closed OR e IS NOT NULL)),
+m AS (SELECT DISTINCT categoria, CAST(date_trunc('month', a) AS DATE) AS mes FROM k
+      UNION SELECT categoria, CAST(date_trunc('month', e) AS DATE) FROM k WHERE e IS NOT NULL)
+SELECT m.categoria, m.mes,
+       count(*) FILTER (WHERE date_trunc('month', a) = mes) AS abertas,
+       count(*) FILTER (WHERE date_trunc('month', e) = mes) AS encerradas,
+       count(*) FILTER (WHERE date_trunc('month', a) <= mes)
+         - count(*) FILTER (WHERE date_trunc('month', e) <= mes) AS em_aberto
+FROM m JOIN k USING (categoria) GROUP BY 1, 2"""
