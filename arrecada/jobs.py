@@ -7,6 +7,8 @@ take DataFrames and can be reused on any source.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrecada.plans import (
@@ -17,6 +19,8 @@ from arrecada.sources.csv import read_feeds_csv
 from arrecada.sources.feeds import read_feeds
 from arrecada.streaming import debts as debt_streams
 
+log = logging.getLogger(__name__)
+
 
 def debt_type_dimension(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Debt type dimension."""
@@ -63,6 +67,18 @@ def debt_fact(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return fact.debt_fact(spark, read_feeds(spark, feeds_dir))
 
 
+def _writing(name: str, module):
+    """A job that writes to ``target``, or to a fresh folder of the work folder without one."""
+    plan = getattr(module, name)
+
+    def job(spark: SparkSession, feeds_dir: str, target: str | None = None) -> DataFrame:
+        return plan(spark, read_feeds(spark, feeds_dir), target)
+
+    job.__name__ = name
+    job.__doc__ = plan.__doc__
+    return job
+
+
 def _report(name: str, module=reports):
     plan = getattr(module, name)
 
@@ -117,6 +133,8 @@ def co_debtor_counts(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def shared_document_debtors(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Documents held by several debtor members."""
     return debtors.shared_document_debtors(read_feeds(spark, feeds_dir))
+
+
 search_debts_default = _report("search_debts_default", search)
 search_debts_filtered = _report("search_debts_filtered", search)
 search_debts_by_number = _report("search_debts_by_number", search)
@@ -146,17 +164,19 @@ latest_certificate_version = _feed_check("latest_certificate_version", versions)
 certificate_history = _feed_check("certificate_history", versions)
 open_certificates_by_month = _feed_check("open_certificates_by_month", versions)
 debt_row_validation = _report("debt_row_validation", quality)
-certificate_upsert_by_arrival = _report("certificate_upsert_by_arrival", versions)
+certificate_upsert_by_arrival = _writing("certificate_upsert_by_arrival", versions)
 integrity_audit = _report("integrity_audit", warehouse)
-refresh_warehouse = _report("refresh_warehouse", warehouse)
-flat_debt_export = _report("flat_debt_export", exports)
-report_json_export = _report("report_json_export", exports)
+refresh_warehouse = _writing("refresh_warehouse", warehouse)
+flat_debt_export = _writing("flat_debt_export", exports)
+report_json_export = _writing("report_json_export", exports)
 feed_csv_ingest = _report("feed_csv_ingest", exports)
 
 
 def _stream_job(name: str, run, needs_feeds: bool = False):
-    def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
-        base = fresh_path(spark, name)
+    """A stream with its table and its progress under ``target``; run with the same target
+    again, it resumes where it stopped.  Without one it starts afresh."""
+    def job(spark: SparkSession, feeds_dir: str, target: str | None = None) -> DataFrame:
+        base = target or fresh_path(spark, name)
         stream = debt_streams.debt_feed_stream(spark, feeds_dir)
         args = (read_feeds(spark, feeds_dir),) if needs_feeds else ()
         return run(spark, *args, stream, f"{base}/table", f"{base}/checkpoint")
@@ -176,11 +196,28 @@ streaming_latest_status = _stream_job("streaming_latest_status", debt_streams.la
 recovery_probability_model = _report("recovery_probability_model", model)
 
 
-def warehouse_served_reports(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """The summary reports, answered from a warehouse published for this run."""
+def _published(spark: SparkSession, feeds_dir: str) -> served.Warehouse:
+    """A warehouse published from the feeds for this run."""
     target = fresh_path(spark, "warehouse")
     warehouse.refresh_warehouse(spark, read_feeds(spark, feeds_dir), target)
-    return served.report_figures(served.open_warehouse(spark, target))
+    return served.open_warehouse(spark, target)
+
+
+def warehouse_served_reports(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The summary reports, answered from a warehouse published for this run."""
+    return served.report_figures(_published(spark, feeds_dir))
+
+
+def search_debts(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every search in ``search_requests``, answered from a warehouse published for this run.
+
+    Rejected requests are logged with the argument at fault.
+    """
+    requests = spark.read.parquet(f"{feeds_dir}/search_requests.parquet")
+    answers, rejected = served.answer_requests(_published(spark, feeds_dir), requests)
+    for row in rejected.toLocalIterator():
+        log.warning("search request %s rejected: %s", row["request_id"], row["reason"])
+    return answers
 
 
 def load_source_files(spark: SparkSession, files_dir: str, target: str | None = None) -> DataFrame:

@@ -255,3 +255,33 @@ JOIN ddim d ON f.id_devedor_sk = d.id_devedor_sk"""
 DEBTOR_OF_CERTIFICATE_SQL = CERTIFICATE_DEBTORS_SQL.replace(
     "SELECT f.num_cda_nk, d.nome AS name", "SELECT d.nome AS name") + \
     "\nWHERE f.num_cda_nk = 1000000000004"
+
+#: Every request of ``search_requests`` answered by ranking all the debts it matches.
+SEARCH_REQUESTS_SQL = WAREHOUSE_CTES_SQL + r""",
+asked AS (
+  SELECT * REPLACE (coalesce(sort_by, 'ano') AS sort_by, coalesce(sort_order, 'desc') AS sort_order,
+                    coalesce("limit", 100) AS "limit", coalesce("offset", 0) AS "offset")
+  FROM search_requests),
+matches AS (
+  SELECT r.*, f.*, s.cod_situacao_nk, t.nome_natureza,
+         CASE sort_by WHEN 'valor' THEN f.valor_saldo ELSE f.ano_inscricao END AS k
+  FROM asked r
+  JOIN fact f ON (r.numCDA IS NULL OR f.num_cda_nk = r.numCDA)
+    AND (minSaldo IS NULL OR f.valor_saldo >= CAST(CAST(minSaldo AS VARCHAR) AS DECIMAL(30,8)))
+    AND (maxSaldo IS NULL OR f.valor_saldo <= CAST(CAST(maxSaldo AS VARCHAR) AS DECIMAL(30,8)))
+    AND (minAno IS NULL OR f.ano_inscricao >= minAno) AND (maxAno IS NULL OR f.ano_inscricao <= maxAno)
+  JOIN sdim s ON f.id_situacao_sk = s.id_situacao_sk
+  JOIN tdim t ON f.id_natureza_sk = t.id_natureza_sk
+    AND (coalesce(natureza, '') = '' OR t.nome_natureza ILIKE '%' || natureza || '%' ESCAPE '\')
+  WHERE sort_by IN ('ano', 'valor') AND sort_order IN ('asc', 'desc')
+    AND "limit" BETWEEN 1 AND 500 AND "offset" >= 0),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY
+           CASE WHEN sort_order = 'desc' THEN k IS NOT NULL ELSE k IS NULL END,
+           CASE WHEN sort_order = 'desc' THEN -k ELSE k END, id_divida_ativa) - "offset" AS position
+  FROM matches)
+SELECT request_id, CAST(position AS INTEGER) AS position, num_cda_nk, valor_saldo,
+       CAST(2026 - ano_inscricao AS INTEGER) AS qtde_anos_idade_cda,
+       cod_situacao_nk AS agrupamento_situacao, nome_natureza AS natureza, prob_recuperacao AS score
+FROM ranked WHERE position >= 1 AND position <= "limit"
+"""

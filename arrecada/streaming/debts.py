@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 
 from arrecada.functions.dates import parse_date_text
 from arrecada.functions.money import exact_sum, to_cents, weighted_amount
+from arrecada.operators.broadcast import bounded_broadcast
 from arrecada.plans.fact import certificate_feed_counts
 from arrecada.plans.dimensions import debt_type_dimension
 from arrecada.plans.versions import STATE_COLUMNS, status_rank
+from arrecada.session import work_dir
 from arrecada.sources.feeds import FEED_SCHEMAS, Feeds
 from arrecada.sources.versioned import current_version, is_published, new_version, publish
 
@@ -134,8 +136,10 @@ def balance_by_type(spark: SparkSession, feeds: Feeds, stream: DataFrame, target
     scores times links; those counts and the type names are static and are
     materialised once before the stream starts.
     """
+    work_dir(spark)
     counts = certificate_feed_counts(feeds).checkpoint()
-    types = F.broadcast(debt_type_dimension(feeds).select("id_natureza_nk", "nome_natureza"))
+    types = bounded_broadcast(debt_type_dimension(feeds).select("id_natureza_nk", "nome_natureza"),
+                              feeds.debt_types)
     rows = (stream.join(types, stream["idNaturezaDivida"] == types["id_natureza_nk"])
             .join(counts, "numCDA", "left")
             .withColumn("_w", F.greatest(F.coalesce("score_rows", F.lit(0)), F.lit(1))
