@@ -23,20 +23,35 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_THREE_THREE_FOUR = "[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"
 #: Patterns that find candidates, by kind; some are validated further below.
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
-    "phone": r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3}[ .-]?)?\([0-9]{2,4}\)[ .-]?[0-9]{3,4}[ .-][0-9]{4}(?![0-9])"
-             r"|(?<![\p{L}\p{N}+])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9])",
-    "date": r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/(?:19|20)[0-9]{2})(?![0-9/-])",
+    "phone": "|".join((
+        # An area code in brackets, with or without a country code.
+        r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3}[ .-]?)?\((?:[0-9]{2,4}\)[ .-]?[0-9]{3,5}[ .-]?[0-9]{4}"
+        r"|[0-9]{5}\)[ .-]?[0-9]{3}[ .-]?[0-9]{3})(?![0-9])",
+        # Three, three and four digits, as in North America.
+        rf"(?<![\p{{L}}\p{{N}}+])(?:\+1[ .-]?)?{_THREE_THREE_FOUR}(?![0-9])",
+        # Any country code; with it a number has at most 15 digits.
+        r"(?<![\p{L}\p{N}+])\+[0-9]{1,3}[ .-]?(?:\(0\)[ .-]?)?"
+        r"[0-9](?:(?:[ -]?[0-9]){4,10}|(?:\.?[0-9]){4,10})[0-9](?![0-9])",
+        # A leading zero, then pairs or an area code and two groups; not the end of a time or a decimal number.
+        r"(?<![\p{L}\p{N}+]|[0-9][:.,/-])0(?:[0-9](?<gap>[ .-])[0-9]{2}(?:\k<gap>[0-9]{2}){3}"
+        rf"|[0-9]{{2,4}}[ -](?!{_THREE_THREE_FOUR})[0-9]{{3,4}}[ -]?[0-9]{{3,4}}"
+        r"|[0-9][ -][0-9]{4}[ -]?[0-9]{4})(?![0-9])")),
+    "date": r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}/[0-9]{1,2}/(?:19|20)[0-9]{2})(?![0-9/-])",
     "ssn": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])",
     "address": rf"(?<![0-9.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
-    "card": r"(?<![\p{L}\p{N}])[2-6][0-9]{3}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![\p{L}\p{N}])",
+    "card": r"(?<![\p{L}\p{N}])[2-6][0-9]{3}(?:(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}|[ -][0-9]{6}[ -][0-9]{4,5})"
+            r"(?![\p{L}\p{N}])",
 }
 ANY = "|".join(PATTERNS.values())
 
 #: Dates from this day on are permuted among so many days (up to 12 November 2099).
 FIRST_DAY, DAY_FACTORS = "1900-01-01", (250, 292)
+#: Three days in five come after the twelfth, so this many repetitions always reach one.
+REPEATS = 60
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -123,18 +138,33 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another day in the same notation; impossible dates are left alone."""
-    iso = value.rlike("^[0-9]{4}-")
-    as_iso = F.when(iso, value).otherwise(
-        F.concat_ws("-", F.substring(value, 7, 4), F.substring(value, 4, 2), F.substring(value, 1, 2)))
+    """Another day in the same notation; impossible dates are left alone.
+
+    Slashed dates are read day first, or month first when only that is
+    possible.  Those turn into dates that also can only be read month first:
+    the permutation is repeated until it gives one, so it stays one to one.
+    """
     first = F.lit(FIRST_DAY).cast("date")
-    number = F.datediff(as_iso.try_cast("date"), first).cast("long")
-    left, right = DAY_FACTORS
-    moved = F.date_add(first, permute(number, F.lit(left).cast("long"), F.lit(right).cast("long"),
-                                      key, "date").cast("int"))
-    known = number.between(0, left * right - 1)
-    return (F.when(known & iso, F.date_format(moved, "yyyy-MM-dd"))
-            .when(known, F.date_format(moved, "dd/MM/yyyy")).otherwise(value))
+    left, right = (F.lit(n).cast("long") for n in DAY_FACTORS)
+    part = lambda i: F.split_part(value, F.lit("/"), F.lit(i))
+    day = lambda number: F.date_add(first, number.cast("int"))
+    move = lambda number: permute(number, left, right, key, "date")
+    late = lambda number: F.dayofmonth(day(number)) > 12
+
+    def moved(as_iso: Column, change: Callable[[Column], Column], notation: str) -> Column:
+        number = F.datediff(as_iso.try_cast("date"), first).cast("long")
+        return _once(number, lambda n: F.when(n.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1),
+                                              F.date_format(day(change(n)), notation)))
+
+    def move_late(number: Column) -> Column:
+        return F.when(late(number), F.aggregate(F.sequence(F.lit(1), F.lit(REPEATS)), move(number),
+                                                lambda n, _: F.when(late(n), n).otherwise(move(n))))
+
+    return F.coalesce(
+        F.when(value.rlike("^[0-9]{4}-"), moved(value, move, "yyyy-MM-dd"))
+        .otherwise(F.coalesce(moved(F.concat_ws("-", part(3), part(2), part(1)), move, "dd/MM/yyyy"),
+                              moved(F.concat_ws("-", part(3), part(1), part(2)), move_late, "MM/dd/yyyy"))),
+        value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -147,10 +177,10 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; the digits after it are permuted."""
-    country = F.regexp_extract(value, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
-    rest = F.substring(value, F.length(country) + 1, F.length(value))
-    return F.concat(country, _within(rest, lambda digits: _permute_digits(digits, key, "phone")))
+    """The country code or the zero before an area code stays; the digits after it are permuted."""
+    kept = F.regexp_extract(value, rf"^(?:\+[0-9]{{1,3}}(?=[ .(-])|(?!{_THREE_THREE_FOUR}$)0)", 0)
+    rest = F.substring(value, F.length(kept) + 1, F.length(value))
+    return F.concat(kept, _within(rest, lambda digits: _permute_digits(digits, key, "phone")))
 
 
 def _email(value: Column, key: str) -> Column:
