@@ -2,9 +2,9 @@
 
 Passwords and tokens in assignments, access keys and long hexadecimal strings
 are found by their notation.  Other secrets show only in that their characters
-look drawn at random.  For each long enough run of key characters the smallest
-encoding that has all of them is taken (hexadecimal, base32, base36, base64),
-and three statistics are worked out:
+look drawn at random.  For each long enough run of key characters, or its parts
+between separators, the smallest encoding that has all of them is taken
+(hexadecimal, base32, base36, base64), and three statistics are worked out:
 
 - chi-squared: how unevenly the characters use the encoding's alphabet,
 - runs: how often neighbours change between lower-case letters, upper-case
@@ -39,7 +39,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _ASSIGN_LENGTH = 6
 #: Runs of key characters with a digit among them; shorter ones say too little.
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
+_RANDOM_LENGTH = 20
+_CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{_RANDOM_LENGTH},}}={{0,2}}")
+_BETWEEN = re.compile("[^+/]+"), re.compile("[^_-]+")
+#: Written words of a path or a name before and after a key.
+_WORDS_BEFORE = re.compile("(?:[+/]?[A-Za-z]?[a-z]{2,}[+/_-])*")
+_WORDS_AFTER = re.compile(r"(?:[+/_-][A-Za-z]?[a-z]{2,})+[+/]?\Z")
 _DIGIT = re.compile("[0-9]")
 
 #: Encodings from the smallest alphabet to the largest.
@@ -110,20 +115,54 @@ def tests(value: str, encoding: str) -> tuple[float, float, float, float]:
     return uniform, runs, correlation, words
 
 
+def parts(run: str) -> set[tuple[int, int]]:
+    """Where ``run`` has long enough strings between the separators of a path or a name.
+
+    A separator can also be a character of a key, so the parts between slashes
+    and those between dashes are both taken, without written words at their ends.
+    """
+    found = set()
+    for between in _BETWEEN:
+        for match in between.finditer(run):
+            start = _WORDS_BEFORE.match(run, *match.span()).end()
+            words = _WORDS_AFTER.search(run, start, match.end())
+            found.add((start, words.start() if words else match.end()))
+    return {(start, end) for start, end in found
+            if end - start >= _RANDOM_LENGTH and _DIGIT.search(run, start, end)} - {(0, len(run))}
+
+
 def random_spans(text: str) -> list[tuple[int, int]]:
-    """Where ``text`` has strings that look random, as discovered among all its candidates."""
+    """Where ``text`` has strings that look random, as discovered among all that were tested.
+
+    A run that does not look random as a whole, or fits no encoding, is tested
+    in its parts.  Of overlapping strings the longest is given.
+    """
     found, tried = [], 0
-    for match in _CANDIDATE.finditer(text):
+
+    def looks_random(start: int, end: int) -> bool:
+        nonlocal tried
+        value = text[start:end]
+        encoding = encoding_of(value)
+        if not encoding:
+            return False
         tried += 1
-        value = match.group()
-        encoding = encoding_of(value) if _DIGIT.search(value) else None
-        if encoding:
-            *as_random, as_words = tests(value, encoding)
-            if min(as_random) >= RANDOM_FAILS / 3:
-                found.append((as_words, match.start(), match.end()))
+        *as_random, as_words = tests(value, encoding)
+        if min(as_random) < RANDOM_FAILS / 3:
+            return False
+        found.append((as_words, start, end))
+        return True
+
+    for match in _CANDIDATE.finditer(text):
+        if _DIGIT.search(match.group()) and not looks_random(*match.span()):
+            for start, end in parts(match.group()):
+                looks_random(match.start() + start, match.start() + end)
     found.sort()
     last = max((i for i, f in enumerate(found, 1) if f[0] <= FALSE_SHARE * i / tried), default=0)
-    return [(start, end) for _, start, end in found[:last]]
+    spans: list[tuple[int, int]] = []
+    for _, start, end in sorted(found[:last], key=lambda f: (f[1] - f[2], f[1])):
+        if all(end <= a or b <= start for a, b in spans):
+            spans.append((start, end))
+    return spans
 
 
 def secrets(text: str) -> Iterator[tuple[str, int, int]]:
