@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrecada.llm import (
-    byte_bpe, pseudonyms, quality_model, quality_rules, secret_scan, simhash, source_mix,
-    token_records, vector_search, web_archive)
+    byte_bpe, exact_duplicates, filter_audit, pseudonyms, quality_model, quality_rules, secret_scan,
+    simhash, source_mix, token_records, vector_search, web_archive)
 from arrecada.llm.frames import read_table
 
 #: Session setting with the secret key of the pseudonyms.
@@ -109,3 +109,20 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = web_archive.read_archives(web_archive.write_archives(pages))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast(pages.schema["page_id"].dataType).alias("refers_to"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies of every document that differ at most in white space, and the one that stays."""
+    digest = F.sha2(exact_duplicates.normalised(F.col("text")), 256)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", digest.alias("text_sha256"))
+    return exact_duplicates.with_duplicate_groups(docs).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove in every order, per language, with good and toxic documents lost."""
+    docs = filter_audit.with_failures(read_table(spark, folder, "documents").select("doc_id", "text", "lang"))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    return filter_audit.audit(docs.join(labels, "doc_id", "left"), F.coalesce("lang", F.lit("")),
+                              {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
