@@ -22,11 +22,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def unused_name(df: DataFrame, wanted: str) -> str:
-    """A column name that ``df`` does not have yet, whatever the case of its letters."""
-    taken = {c.lower() for c in df.columns}
-    name = wanted
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name

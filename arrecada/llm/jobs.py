@@ -8,6 +8,9 @@ between runs.
 
 from __future__ import annotations
 
+import logging
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +19,22 @@ from arrecada.llm import (
     simhash, source_mix, token_records, vector_search, web_archive)
 from arrecada.llm.frames import read_table
 
+log = logging.getLogger(__name__)
+
 #: Session setting with the secret key of the pseudonyms.
 KEY_SETTING = "spark.arrecada.pseudonyms.key"
-DEVELOPMENT_KEY = "not a secret: set spark.arrecada.pseudonyms.key"
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The pseudonym key of this session; without one, a fixed key for development."""
-    return spark.conf.get(KEY_SETTING, DEVELOPMENT_KEY)
+    """The pseudonym key of this session.
+
+    Without the setting, a random key is drawn and kept in it, so pseudonyms
+    stay equal within the session, and nobody can undo them after it.
+    """
+    if not spark.conf.get(KEY_SETTING, None):
+        log.warning("%s is not set: pseudonyms will differ from those of other sessions", KEY_SETTING)
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _THREE_THREE_FOUR = "[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}"
 #: Patterns that find candidates, by kind; some are validated further below.
 PATTERNS: dict[str, str] = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "phone": "|".join((
         # An area code in brackets, with or without a country code.
         r"(?<![\p{L}\p{N}+])(?:\+[0-9]{1,3}[ .-]?)?\((?:[0-9]{2,4}\)[ .-]?[0-9]{3,5}[ .-]?[0-9]{4}"
@@ -50,7 +50,8 @@ ANY = "|".join(PATTERNS.values())
 
 #: Dates from this day on are permuted among so many days (up to 12 November 2099).
 FIRST_DAY, DAY_FACTORS = "1900-01-01", (250, 292)
-#: Three days in five come after the twelfth, so this many repetitions always reach one.
+#: Three days in five come after the twelfth, and most nine-digit numbers are social
+#: security numbers, so this many repetitions always reach one.
 REPEATS = 60
 
 
@@ -96,6 +97,14 @@ def _permute_digits(digits: Column, key: str, kind: str) -> Column:
                   n, "0")
 
 
+def _ssn(digits: Column, key: str) -> Column:
+    """Another possible number: the permutation is repeated until it gives one."""
+    possible = lambda d: d.rlike("^(?!000|666|9)[0-9]{3}(?!00)[0-9]{2}(?!0000)[0-9]{4}$")
+    move = lambda d: _permute_digits(d, key, "ssn")
+    return F.aggregate(F.sequence(F.lit(1), F.lit(REPEATS)), move(digits),
+                       lambda d, _: F.when(possible(d), d).otherwise(move(d)))
+
+
 def _into(template: Column, digits: Column) -> Column:
     """``template`` with its digits replaced, in order, by ``digits``."""
     def at(i: Column) -> Column:
@@ -194,7 +203,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (F.when(F.contains(value, F.lit("@")), _email(value, key))
             .when(whole("phone"), _phone(value, key))
             .when(whole("date"), _date(value, key))
-            .when(whole("ssn"), _within(value, lambda digits: _permute_digits(digits, key, "ssn")))
+            .when(whole("ssn"), _within(value, lambda digits: _ssn(digits, key)))
             .when(whole("address"), _address(value, key))
             .otherwise(_card(value, key)))
 
@@ -213,5 +222,10 @@ def pseudonymised(text: Column, key: str) -> Column:
 
 
 def pseudonymise(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
-    """``docs`` with the personal data in ``text_column`` replaced; all columns stay."""
+    """``docs`` with the personal data in ``text_column`` replaced; all columns stay.
+
+    Null and empty texts stay as they are.  Each row is treated on its own, so
+    repeated rows stay equal, very long texts are read whole, and an empty
+    table stays empty.
+    """
     return docs.withColumn(text_column, pseudonymised(F.col(f"`{text_column}`"), key))

@@ -217,17 +217,18 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     """One row per document: its id and ``score``, the probability that its label is 1.
 
     ``labels`` has an id and a label of 0 or 1; other labels and rows without
-    a document are left out.  Of more than ``training_rows`` labels those with
-    the smallest hashes of their ids are used.  Null and empty texts get a
+    a document are left out, and rows that repeat an id each count.  Of more than
+    ``training_rows`` labelled rows those with the smallest hashes of their ids are used.  Null and empty texts get a
     score like any other.
     """
     vectors = word_vectors(docs.select(F.col(text_column)))
     pooled = stored(docs.select(F.col(id_column).alias("id"),
                                 features(F.col(text_column), vectors).alias("features")), "quality-features")
-    sample = (labels.where(F.col(label_column).isin(0, 1))
-              .select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
-              .orderBy(F.xxhash64("id"), "id", "label").limit(training_rows))
-    rows = sorted(pooled.join(sample, "id").select("id", "label", "features").limit(2 * training_rows).collect())
+    known = (labels.where(F.col(label_column).isin(0, 1))
+             .select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label")))
+    sample = (pooled.join(known, "id").select("id", "label", "features")
+              .orderBy(F.xxhash64("id"), "id", "label", "features").limit(training_rows))
+    rows = sorted(sample.collect())
     x = np.array([r["features"] for r in rows], np.float64).reshape(-1, 2 * DIMENSIONS)
     net = train(x, np.array([r["label"] for r in rows]))
     return pooled.select(F.col("id").alias(id_column), score(F.col("features"), net).alias("score"))

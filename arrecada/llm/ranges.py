@@ -13,15 +13,39 @@ from collections.abc import Iterator, Sequence
 
 from pyarrow import NativeFile, fs
 from pyspark import TaskContext
+from pyspark.sql import SparkSession
+
+from arrecada.session import fresh_path
 
 #: Ranges that lie this close together are read at once, up to so many bytes.
 NEAR, AT_ONCE = 1 << 16, 1 << 24
 
 
+#: Schemes of addresses that tasks can write to, with what the file library calls them.
+SCHEMES = {"file": "file", "hdfs": "hdfs", "viewfs": "viewfs", "s3": "s3", "s3a": "s3", "s3n": "s3",
+           "gs": "gs", "gcs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+
+def file_address(path: str) -> str:
+    """``path`` as the file library takes it; raises for a scheme that it cannot reach."""
+    scheme, colon, rest = path.partition(":")
+    if not colon or "/" in scheme:
+        return path
+    if scheme not in SCHEMES:
+        raise ValueError(f"files cannot be written to {scheme}: addresses, only to {', '.join(sorted(SCHEMES))}")
+    return f"{SCHEMES[scheme]}://" + (re.sub("^/*", "/", rest) if scheme == "file" else rest.removeprefix("//"))
+
+
 def _located(path: str) -> tuple[fs.FileSystem, str]:
-    if re.match(r"[a-z0-9]+:", path):
-        return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
-    return fs.LocalFileSystem(), path
+    address = file_address(path)
+    return fs.FileSystem.from_uri(address) if "://" in address else (fs.LocalFileSystem(), path)
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for files that tasks write, known to be within their reach."""
+    folder = fresh_path(spark, name)
+    file_address(folder)
+    return folder
 
 
 def new_file(folder: str, ending: str) -> tuple[str, NativeFile]:

@@ -23,8 +23,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -43,8 +44,9 @@ _RANDOM_LENGTH = 20
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_-]{{{_RANDOM_LENGTH},}}={{0,2}}")
 _BETWEEN = re.compile("[^+/]+"), re.compile("[^_-]+")
 #: Written words of a path or a name before and after a key.
-_WORDS_BEFORE = re.compile("(?:[+/]?[A-Za-z]?[a-z]{2,}[+/_-])*")
-_WORDS_AFTER = re.compile(r"(?:[+/_-][A-Za-z]?[a-z]{2,})+[+/]?\Z")
+_WORDS_BEFORE = re.compile("(?:[+/]?[A-Z]?[a-z]{2,}[+/_-])*")
+#: Those after a key, read backwards from the end.
+_WORDS_AFTER = re.compile("[+/]?(?:[a-z]{2,}[A-Z]?[+/_-])+")
 _DIGIT = re.compile("[0-9]")
 
 #: Encodings from the smallest alphabet to the largest.
@@ -125,12 +127,35 @@ def parts(run: str) -> set[tuple[int, int]]:
     for between in _BETWEEN:
         for match in between.finditer(run):
             start = _WORDS_BEFORE.match(run, *match.span()).end()
-            words = _WORDS_AFTER.search(run, start, match.end())
-            found.add((start, words.start() if words else match.end()))
+            words = _WORDS_AFTER.match(run[start:match.end()][::-1])
+            found.add((start, match.end() - (words.end() if words else 0)))
     return {(start, end) for start, end in found
             if end - start >= _RANDOM_LENGTH and _DIGIT.search(run, start, end)} - {(0, len(run))}
 
 
+class Taken:
+    """Parts of a text that are spoken for: separate spans in order."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]] = ()):
+        self._starts: list[int] = []
+        self._ends: list[int] = []
+        for start, end in sorted(spans):
+            if self._ends and start < self._ends[-1]:
+                self._ends[-1] = max(end, self._ends[-1])
+            else:
+                self._starts.append(start)
+                self._ends.append(end)
+
+    def take(self, start: int, end: int) -> bool:
+        """Take a span if all of it is free."""
+        at = bisect_left(self._starts, end)  # spans from here on start behind it
+        if at and self._ends[at - 1] > start:
+            return False
+        self._starts.insert(at, start)
+        self._ends.insert(at, end)
+        return True
+
+
 def random_spans(text: str) -> list[tuple[int, int]]:
     """Where ``text`` has strings that look random, as discovered among all that were tested.
 
@@ -158,11 +183,9 @@ def random_spans(text: str) -> list[tuple[int, int]]:
                 looks_random(match.start() + start, match.start() + end)
     found.sort()
     last = max((i for i, f in enumerate(found, 1) if f[0] <= FALSE_SHARE * i / tried), default=0)
-    spans: list[tuple[int, int]] = []
-    for _, start, end in sorted(found[:last], key=lambda f: (f[1] - f[2], f[1])):
-        if all(end <= a or b <= start for a, b in spans):
-            spans.append((start, end))
-    return spans
+    taken = Taken()
+    longest_first = sorted(found[:last], key=lambda f: (f[1] - f[2], f[1]))
+    return [(start, end) for _, start, end in longest_first if taken.take(start, end)]
 
 
 def secrets(text: str) -> Iterator[tuple[str, int, int]]:
@@ -172,8 +195,9 @@ def secrets(text: str) -> Iterator[tuple[str, int, int]]:
     known += [(ACCESS, *m.span()) for m in _ACCESS.finditer(text)]
     known += [(HEX, *m.span()) for m in _HEX.finditer(text)]
     yield from known
+    taken = Taken((start, end) for _, start, end in known)
     for start, end in random_spans(text):
-        if all(end <= a or b <= start for _, a, b in known):
+        if taken.take(start, end):
             yield RANDOM, start, end
 
 

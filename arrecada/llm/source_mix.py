@@ -22,8 +22,10 @@ from arrecada.llm.frames import stored
 #: Without given weights, a source weighs its share of the text to this power,
 #: which draws more from small sources than they hold.
 TEMPERATURE = 0.5
-#: Rates of up to so many sources are sent to every task.
+#: Rates of up to so many sources are sent to every task, in less than 10 MB.
 FEW_SOURCES = 10_000
+#: Highest rate of one drawing.  Poisson numbers add up, so a higher rate is drawn in parts.
+HIGHEST_RATE = 16
 
 
 def _uniform(*parts: Column) -> Column:
@@ -35,17 +37,16 @@ def _uniform(*parts: Column) -> Column:
 def poisson_steps(rate: Column) -> Column:
     """Cumulative Poisson probabilities of 0, 1, 2, ... up to where they reach 1.
 
-    Probabilities are built from their logarithms, so high rates do not underflow.
+    Their number, and the time to work them out, grow with the rate.
     """
     last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct((-rate).alias("log_p"), F.exp(-rate).alias("sum"),
+    start = F.struct(F.exp(-rate).alias("p"), F.exp(-rate).alias("sum"),
                      F.array(F.exp(-rate)).alias("steps"))
 
     def step(s: Column, k: Column) -> Column:
-        log_p = s["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        total = s["sum"] + F.exp(log_p)
-        return F.struct(log_p.alias("log_p"), total.alias("sum"),
-                        F.concat(s["steps"], F.array(total)).alias("steps"))
+        p = s["p"] * rate / k
+        total = s["sum"] + p
+        return F.struct(p.alias("p"), total.alias("sum"), F.concat(s["steps"], F.array(total)).alias("steps"))
 
     return F.aggregate(F.sequence(F.lit(1), last), start, step, lambda s: s["steps"])
 
@@ -85,20 +86,21 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, see
     Returns the columns of ``docs``; a document drawn n times is there n
     times, one drawn 0 times is not.  Rows without a source form a source of
     their own, which only ``weights=None`` draws from.  Rows that repeat an id
-    and a text get the same count.
+    and a text get the same count.  A null text is drawn like an empty one.
     """
     rates = repetition_rates(docs, weights, text_column, source_column, total_chars)
     few = rates.count() <= FEW_SOURCES
-    rates = rates.select("source", F.when(F.col("rate") > 0, poisson_steps(F.col("rate"))).alias("steps"))
+    parts = F.greatest(F.ceil(F.col("rate") / HIGHEST_RATE), F.lit(1)).cast("int")
+    rates = rates.where(F.col("rate") > 0).withColumn("parts", parts)
+    rates = rates.select("source", "parts", poisson_steps(F.col("rate") / F.col("parts")).alias("steps"))
     if few:  # else the documents are dealt out by source, and adaptive execution splits large ones
         rates = F.broadcast(rates)
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     doc = lambda name: F.col("doc").getField(name)
-    drawn = _uniform(F.lit(seed), doc(id_column), doc(text_column))
-    count = F.size(F.filter(F.col("steps"), lambda step: step < F.col("drawn")))
-    copies = (packed.withColumn("drawn", drawn)
+    drawn = F.transform(F.sequence(F.lit(1), F.col("parts")), lambda part: _uniform(F.col("document"), part))
+    count = F.aggregate(drawn, F.lit(0), lambda total, u: total + F.size(F.filter("steps", lambda step: step < u)))
+    copies = (packed.withColumn("document", F.xxhash64(F.lit(seed), doc(id_column), doc(text_column)))
               .join(rates, doc(source_column).eqNullSafe(F.col("source")))
-              .where(F.col("steps").isNotNull())
               .withColumn("count", count).where(F.col("count") > 0)
               .select("doc", F.explode(F.sequence(F.lit(1), F.col("count"))).alias("copy")))
     order = F.xxhash64(F.lit(seed), doc(id_column), F.col("copy"), doc(text_column))

@@ -25,10 +25,9 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from arrecada.llm.frames import stored
-from arrecada.llm.ranges import new_file, read_ranges
+from arrecada.llm.ranges import new_file, output_folder, read_ranges
 from arrecada.llm.text_pieces import WORD_LEVEL, Splitter, is_plain
 from arrecada.operators.numbering import exclusive_prefix_sum
-from arrecada.session import fresh_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
@@ -175,7 +174,7 @@ def write_records(docs: DataFrame, file: str | None = None, id_column: str = "do
     other; rows without an id come first.
     """
     spark = docs.sparkSession
-    folder, tokenizer = fresh_path(spark, "token-records"), file if file is not None else tokenizer_file()
+    folder, tokenizer = output_folder(spark, "token-records"), file if file is not None else tokenizer_file()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core already

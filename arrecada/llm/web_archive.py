@@ -24,8 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from arrecada.llm.frames import stored
-from arrecada.llm.ranges import new_file, read_ranges
-from arrecada.session import fresh_path
+from arrecada.llm.ranges import new_file, output_folder, read_ranges
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "page_id {id}, file string, offset long, length long, url string, digest string"
@@ -95,7 +94,7 @@ def write_archives(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     stored only if no row with the same payload has one.
     """
     spark = pages.sparkSession
-    folder = fresh_path(spark, "archives")
+    folder = output_folder(spark, "archives")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = (pages.select("page_id", "url", payload.alias("payload"))
