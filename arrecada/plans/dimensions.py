@@ -81,9 +81,10 @@ def debtor_master_records(feeds: Feeds) -> DataFrame:
                       ["origem", "descNome", "numcpf", "numCNPJ", "file_line"])
 
 
-def debtor_attributes(master: DataFrame) -> DataFrame:
+def debtor_attributes(master: DataFrame, *others: str) -> DataFrame:
     """Name, document and person type of each master record, keyed by ``master_id``."""
     return master.select(
+        *others,
         F.col("idpessoa").alias("master_id"),
         F.coalesce(F.col("descNome"), F.lit(UNKNOWN_DEBTOR_NAME)).alias("nome"),
         F.coalesce(F.col("numcpf"), F.col("numCNPJ")).cast("string").alias("documento"),
@@ -124,16 +125,24 @@ def debt_date_parsing(feeds: Feeds) -> DataFrame:
     return parsed.withColumn("id_tempo_cadastro_sk", date_key(F.col("data_cadastro")))
 
 
+def debt_date_span(feeds: Feeds) -> DataFrame:
+    """``lo`` and ``hi``: the earliest and the latest valid date of all debt rows."""
+    return parsed_debt_dates(feeds).agg(
+        F.least(F.min("data_cadastro"), F.min("data_situacao")).alias("lo"),
+        F.greatest(F.max("data_cadastro"), F.max("data_situacao")).alias("hi"))
+
+
 def calendar_dimension(spark: SparkSession, feeds: Feeds) -> DataFrame:
-    """One row per day between the earliest and latest valid date, plus member -1.
+    """One row per day between the earliest and latest valid date, plus member -1."""
+    return calendar_between(spark, debt_date_span(feeds))
+
 
-    The span is one global min/max aggregate; the days come from a single
-    ``sequence``, bounded by the accepted year range (about 213,000 days).
+def calendar_between(spark: SparkSession, span: DataFrame) -> DataFrame:
+    """The calendar from ``lo`` to ``hi`` of a one-row frame; only member -1 when they are null.
+
+    The days come from a single ``sequence``, bounded by the accepted year
+    range (about 213,000 days).
     """
-    parsed = parsed_debt_dates(feeds)
-    span = parsed.agg(
-        F.least(F.min("data_cadastro"), F.min("data_situacao")).alias("lo"),
-        F.greatest(F.max("data_cadastro"), F.max("data_situacao")).alias("hi"))
     days = (span.where(F.col("lo").isNotNull())
             .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 DAY"))).alias("d")))
     calendar = days.select(

@@ -37,17 +37,36 @@ def _versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     return sorted(found)
 
 
-def _read_commit(spark: SparkSession, version_dir: str) -> str | None:
-    fs, _, jvm = _fs(spark, version_dir)
-    marker = jvm.org.apache.hadoop.fs.Path(f"{version_dir}/{COMMIT_FILE}")
-    if not fs.exists(marker):
+def folders_below(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder."""
+    fs, hpath, _ = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small text file, or None if there is no such file."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
         return None
-    stream = fs.open(marker)
+    stream = fs.open(hpath)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, line: str) -> None:
+    """Write a new text file of one line."""
+    fs, hpath, _ = _fs(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(line.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def _read_commit(spark: SparkSession, version_dir: str) -> str | None:
+    line = read_text(spark, f"{version_dir}/{COMMIT_FILE}")
     return f"{version_dir}/{line}" if line else None
 
 
@@ -67,11 +86,7 @@ def commit(spark: SparkSession, attempt: str) -> bool:
     if _read_commit(spark, version_dir):
         return False
     written = jvm.org.apache.hadoop.fs.Path(f"{version_dir}/_{name}")
-    out = fs.create(written, False)
-    try:
-        out.write(bytearray(name.encode("utf-8")))
-    finally:
-        out.close()
+    write_text(spark, f"{version_dir}/_{name}", name)
     if fs.exists(marker):  # left empty by a commit that was cut off
         out = fs.create(marker, True)
         out.write(bytearray(name.encode("utf-8")))
@@ -91,6 +106,12 @@ def is_published(spark: SparkSession, root: str, number: int) -> bool:
     return _read_commit(spark, f"{root.rstrip('/')}/{PREFIX}{number:08d}") is not None
 
 
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """The attempt folders of all published versions under ``root``, oldest first."""
+    attempts = [_read_commit(spark, version_dir) for _, version_dir in _versions(spark, root)]
+    return [attempt for attempt in attempts if attempt]
+
+
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The attempt folder of the highest published version under ``root``, or None."""
     for _, version_dir in reversed(_versions(spark, root)):
