@@ -28,7 +28,7 @@ from arrecada.sources.feeds import read_feeds
 
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
-                  if callable(fn) and not name.startswith("_")
+                  if inspect.isfunction(fn) and not name.startswith("_")
                   and list(inspect.signature(fn).parameters)[:2] == ["spark", "feeds_dir"])
 
 

@@ -10,7 +10,9 @@ range keeps a mistyped year from stretching the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MIN_YEAR = 1678
@@ -41,6 +43,32 @@ def parse_date_text(text: Column) -> Column:
         F.lit(None).cast("date"))
 
 
+#: Layouts in which a source may write days, and where year, month and day then stand.
+DATE_LAYOUTS = {"YYYY-MM-DD": (r"^(\d{4})-(\d{2})-(\d{2})", "$1-$2-$3"),
+                "DD/MM/YYYY": (r"^(\d{2})/(\d{2})/(\d{4})", "$3-$2-$1"),
+                "MM/DD/YYYY": (r"^(\d{2})/(\d{2})/(\d{4})", "$3-$1-$2")}
+
+
+def as_iso_text(text: Column, layout: str) -> Column:
+    """A date text of the given layout in the form that ``parse_date_text`` reads; others are null."""
+    pattern, order = DATE_LAYOUTS[layout]
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(trimmed.rlike(pattern), F.regexp_replace(trimmed, pattern, order))
+
+
+def found_layouts(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """For each column of date texts, the layout that makes most of its texts valid dates.
+
+    The columns are looked through together in one pass.  Of equally good
+    layouts the first in ``DATE_LAYOUTS`` is taken.
+    """
+    valid = [F.count(parse_date_text(as_iso_text(F.col(column), layout)))
+             for column in columns for layout in DATE_LAYOUTS]
+    counts = iter(rows.agg(*[count.alias(f"n{i}") for i, count in enumerate(valid)]).first())
+    by_layout = {column: {layout: next(counts) for layout in DATE_LAYOUTS} for column in columns}
+    return {column: max(found, key=found.get) for column, found in by_layout.items()}
+
+
 def date_key(day: Column) -> Column:
     """The integer key ``yyyymmdd`` of a day, or -1 for an unknown day."""
     key = F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)

@@ -8,12 +8,16 @@ take DataFrames and can be reused on any source.
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from arrecada.functions import dates
 from arrecada.plans import (
-    curves, debtors, dimensions, exports, fact, model, quality, reports, search, served, versions,
-    warehouse)
+    curves, debtors, deliveries, dimensions, exports, fact, liability, model, names, quality, reports,
+    search, served, versions, warehouse)
 from arrecada.session import fresh_path
 from arrecada.sources.csv import read_feeds_csv
 from arrecada.sources.feeds import read_feeds
@@ -163,6 +167,8 @@ duplicate_certificate_report = _feed_check("duplicate_certificate_report", quali
 latest_certificate_version = _feed_check("latest_certificate_version", versions)
 certificate_history = _feed_check("certificate_history", versions)
 open_certificates_by_month = _feed_check("open_certificates_by_month", versions)
+balance_movement_by_year = _feed_check("balance_movement_by_year", versions)
+unpaid_share_by_age = _feed_check("unpaid_share_by_age", versions)
 debt_row_validation = _report("debt_row_validation", quality)
 certificate_upsert_by_arrival = _writing("certificate_upsert_by_arrival", versions)
 integrity_audit = _report("integrity_audit", warehouse)
@@ -220,10 +226,46 @@ def search_debts(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return answers
 
 
-def load_source_files(spark: SparkSession, files_dir: str, target: str | None = None) -> DataFrame:
+def load_source_files(spark: SparkSession, files_dir: str, target: str | None = None,
+                      files: Mapping[str, str] | None = None, find_layouts: bool = False) -> DataFrame:
     """Publish the warehouse at ``target`` from the seven feeds as CSV files, with or without
-    line numbers (``{files_dir}/{feed}``); return its fact rows with their names."""
-    feeds = read_feeds_csv(spark, files_dir)
+    line numbers (``{files_dir}/{feed}``, or named by ``files``); return its fact rows with their names.
+
+    With ``find_layouts`` each date column of the debts may be written in a
+    layout of its own, which is found, logged and then read alone.
+    """
+    feeds = read_feeds_csv(spark, files_dir, files)
+    if find_layouts:
+        layouts = dates.found_layouts(feeds.debts, ["datCadastramento", "DatSituacao"])
+        for column, layout in layouts.items():
+            log.info("%s is written as %s", column, layout)
+        feeds = feeds.replace(debts=feeds.debts.withColumns(
+            {column: dates.as_iso_text(F.col(column), layout) for column, layout in layouts.items()}))
     target = target or fresh_path(spark, "warehouse")
     warehouse.refresh_warehouse(spark, feeds, target)
     return served.named_fact(served.open_warehouse(spark, target))
+
+
+def update_warehouse(spark: SparkSession, feeds_dir: str, target: str | None = None) -> DataFrame:
+    """Apply a further delivery of the feeds to the warehouse at ``target``, or start it there.
+
+    The folder's name identifies the delivery, which is applied only once.
+    Returns the rows of each table.
+    """
+    target = target or fresh_path(spark, "delivered-warehouse")
+    manifest = deliveries.apply_delivery(spark, target, read_feeds(spark, feeds_dir), feeds_dir.rstrip("/"))
+    return reduce(DataFrame.unionAll, [
+        table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        for name, table in deliveries.open_version(spark, manifest).items()])
+
+
+def balance_split_among_debtors(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every certificate's current balance, split to the cent among all who answer for it."""
+    return liability.balance_split_among_debtors(
+        read_feeds(spark, feeds_dir), spark.read.parquet(f"{feeds_dir}/liability_shares.parquet"))
+
+
+def debtor_name_matches(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Registered persons whose names are nearest to the names in ``name_lookups``."""
+    return names.debtor_name_matches(
+        read_feeds(spark, feeds_dir), spark.read.parquet(f"{feeds_dir}/name_lookups.parquet"))

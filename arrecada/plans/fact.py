@@ -128,13 +128,49 @@ def _collapsed_lines(df: DataFrame, keep: list[str], copies: str) -> DataFrame:
             .agg(*[F.any_value(c).alias(c) for c in keep], F.count(F.lit(1)).alias(copies)))
 
 
+#: A certificate with many score or link lines is joined in pieces of about so many.
+LINES_PER_PIECE = 1_000_000
+#: Certificates that hold less than one part in so many of a feed are not split.
+SPLIT_CERTIFICATES = 5_000
+
+
+def _split_certificates(feeds: Feeds, lines: int, lines_per_piece: int) -> DataFrame | None:
+    """Certificates to join in pieces: ``_sp`` and ``_lp``, the pieces of their score and link lines.
+
+    ``lines`` is the number of lines of the larger feed.  Few certificates can
+    hold so large a part of it, so they are broadcast.  None if there are none.
+    """
+    least = max(lines_per_piece, lines // SPLIT_CERTIFICATES)
+    if lines <= least:
+        return None
+    pieces = lambda rows: F.when(F.col(rows) > least, F.ceil(F.col(rows) / lines_per_piece)).otherwise(1)
+    split = certificate_feed_counts(feeds).where(F.greatest("score_rows", "link_rows") > least).select(
+        "numCDA", pieces("score_rows").cast("long").alias("_sp"), pieces("link_rows").cast("long").alias("_lp"))
+    return None if split.isEmpty() else F.broadcast(split)
+
+
+def _in_pieces(rows: DataFrame, split: DataFrame, own: str | None = None, line: str | None = None) -> DataFrame:
+    """``rows`` with the pieces ``_s_piece`` and ``_l_piece`` of their certificate that they meet.
+
+    A score line is in one score piece and meets every link piece, and the
+    other way round; a debt line meets every pair of them.
+    """
+    rows = rows.join(split, "numCDA", "left")
+    for piece, of in (("_s_piece", "_sp"), ("_l_piece", "_lp")):
+        count = F.coalesce(F.col(of), F.lit(1))
+        rows = rows.withColumn(piece, F.pmod(F.xxhash64(line), count) if piece == own
+                               else F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
+    return rows.drop("_sp", "_lp")
+
+
 #: Copies of one debt line handled by one block row of the fact build.
 COPIES_PER_BLOCK = 100_000
 
 
 def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
               rows_per_range: int = ROWS_PER_RANGE,
-              copies_per_block: int = COPIES_PER_BLOCK) -> DataFrame:
+              copies_per_block: int = COPIES_PER_BLOCK,
+              lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
     """The fact with its dense key ``id_divida_ativa``.
 
     Ordering is by debt line, then score line, then link line.  For a debt
@@ -149,6 +185,10 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
     k+1..k+c takes ids ``cs*cl*k + 1 .. cs*cl*(k+c)`` of each combination.  A
     hot line thus becomes many join rows that adaptive execution can spread
     over tasks, and no task expands more than one block at a time.
+
+    A certificate with more than ``lines_per_piece`` score or link lines is
+    joined piece by piece: its debt lines are repeated for each pair of a score
+    and a link piece, so its rows are spread over many tasks as well.
     """
     if dims is None or dims.debtors is None:
         dims = build_dimensions(spark, feeds, debtors=True)
@@ -157,9 +197,12 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
         debts, ["ano_inscricao", "cod_fase_cobranca", "valor_saldo", "flag_saldo_negativo",
                 "id_natureza_sk", "id_situacao_sk", "id_tempo_cadastro_sk"], "_copies")
 
+    feed_lines = []
+
     def line_offsets(feed: DataFrame, value: str, copies: str, before: str) -> DataFrame:
         collapsed = _collapsed_lines(feed, [value], copies)
-        bounds, _ = line_bounds(feed, rows_per_range=rows_per_range)
+        bounds, count = line_bounds(feed, rows_per_range=rows_per_range)
+        feed_lines.append(count)
         return exclusive_prefix_sum(collapsed, "file_line", copies, before, groups=["numCDA"],
                                     bounds=bounds)
 
@@ -185,12 +228,19 @@ def debt_fact(spark: SparkSession, feeds: Feeds, dims: Dimensions | None = None,
               .withColumn("_k", F.col("_block_no") * copies_per_block)
               .withColumn("_c", F.least(F.lit(copies_per_block).cast("long"),
                                         F.col("_copies") - F.col("_k"))))
-    combos = (blocks.join(starts.select("numCDA", "file_line", "_start", "_st", "_lt"),
-                          ["numCDA", "file_line"])
-              .join(scores.select("numCDA", F.col("file_line").alias("_s_line"), "probRecuperacao",
-                                  "_cs", "_sb"), "numCDA", "left")
-              .join(links.select("numCDA", F.col("file_line").alias("_l_line"), "id_devedor_sk",
-                                 "_cl", "_lb"), "numCDA", "left"))
+    combos = blocks.join(starts.select("numCDA", "file_line", "_start", "_st", "_lt"), ["numCDA", "file_line"])
+    scores = scores.select("numCDA", F.col("file_line").alias("_s_line"), "probRecuperacao", "_cs", "_sb")
+    links = links.select("numCDA", F.col("file_line").alias("_l_line"), "id_devedor_sk", "_cl", "_lb")
+    keys, split = ["numCDA"], _split_certificates(feeds, max(feed_lines), lines_per_piece)
+    if split is not None:
+        keys += ["_s_piece", "_l_piece"]
+        combos = _in_pieces(combos, split)
+        scores = _in_pieces(scores, split, "_s_piece", "_s_line")
+        links = _in_pieces(links, split, "_l_piece", "_l_line")
+    combos = combos.join(scores, keys, "left").join(links, keys, "left")
+    if split is not None:  # a piece can be empty, but not all pieces of a certificate with lines
+        combos = combos.where((F.col("_st").isNull() | F.col("_s_line").isNotNull())
+                              & (F.col("_lt").isNull() | F.col("_l_line").isNotNull()))
     cs = F.coalesce(F.col("_cs"), F.lit(1))
     cl = F.coalesce(F.col("_cl"), F.lit(1))
     lt = F.coalesce(F.col("_lt"), F.lit(1))

@@ -31,7 +31,7 @@ SORT_KEYS = {"ano": "ano_inscricao", "valor": "valor_saldo"}
 EXAMPLE_CERTIFICATE = 1000000000004
 
 
-def balance_bound(value: float | int | str | Decimal, rounding: str) -> Column:
+def balance_limit(value: float | int | str | Decimal, rounding: str) -> Decimal:
     """A balance bound in cents, rounded so that the same balances lie within it.
 
     ``rounding`` is ``ROUND_CEILING`` for a lower bound and ``ROUND_FLOOR`` for
@@ -39,9 +39,14 @@ def balance_bound(value: float | int | str | Decimal, rounding: str) -> Column:
     """
     try:
         exact = min(max(Decimal(str(value)), -BEYOND_BALANCES), BEYOND_BALANCES)
-        return F.lit(exact.quantize(Decimal("0.01"), rounding))
+        return exact.quantize(Decimal("0.01"), rounding)
     except InvalidOperation as exc:
-        raise ValueError(f"not a number: {value!r}") from exc
+        raise ValueError(f"minSaldo and maxSaldo must be numbers: {value!r}") from exc
+
+
+def balance_bound(value: float | int | str | Decimal, rounding: str) -> Column:
+    """``balance_limit`` as a literal to compare balances with."""
+    return F.lit(balance_limit(value, rounding))
 
 
 def check_page(sort_by: str, sort_order: str, limit: int, offset: int) -> None:

@@ -8,17 +8,20 @@ map-side, so a certificate with many versions never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from arrecada.functions.categories import STATUS_CANCELLED, STATUS_PAID, tax_category
 from arrecada.functions.dates import parse_date_text
+from arrecada.functions.money import MONEY, MONEY_SUM, exact_sum, to_cents
 from arrecada.plans.dimensions import debt_type_dimension, status_dimension
 from arrecada.plans.fact import WAREHOUSE_CTES_SQL
 from arrecada.session import fresh_path
-from arrecada.sources.versioned import current_version, new_version, publish
+from arrecada.sources.buckets import read_state, upsert
 from arrecada.sources.feeds import FEED_SCHEMAS, Feeds
 
+#: Until this day certificates are observed, so that the estimate is repeatable.
+LAST_DAY = "2026-12-31"
 DEBT_COLUMNS = [f.name for f in FEED_SCHEMAS["debts"].fields]
 STATE_COLUMNS = ["numCDA", "file_line", "codSituacaoCDA", "ValSaldo", "status_date"]
 
@@ -45,54 +48,124 @@ def latest_certificate_version(feeds: Feeds) -> DataFrame:
     return latest_by_status_date(rows)
 
 
+def _versions(feeds: Feeds, *columns: str) -> DataFrame:
+    """One row per certificate and status date, described by the last line among its rows.
+
+    Chosen before any window runs, so a window sorts no more rows of a
+    certificate than there are dates.
+    """
+    last = F.max_by(F.struct("file_line", "codSituacaoCDA", "ValSaldo", *columns), F.col("file_line"))
+    return (feeds.debts.withColumn("valid_from", parse_date_text(F.col("DatSituacao")))
+            .groupBy("numCDA", "valid_from").agg(last.alias("_v")).select("numCDA", "valid_from", "_v.*"))
+
+
+def _in_time() -> WindowSpec:
+    """A certificate's versions in time; only the first can lack a date."""
+    return Window.partitionBy("numCDA").orderBy(F.asc_nulls_first("valid_from"))
+
+
 def certificate_history(feeds: Feeds) -> DataFrame:
     """Every status and balance a certificate had, with the days from and until which it held.
 
     Rows of one status date are one version, described by the last line among
     them.  An unknown date comes first.  ``valid_to`` is the day the next version
-    starts, null for the current one.  Versions are chosen before the window
-    runs, so it sorts no more rows of a certificate than there are dates.
+    starts, null for the current one.
     """
-    last = F.max_by(F.struct("file_line", "codSituacaoCDA", "ValSaldo"), F.col("file_line"))
-    found = (feeds.debts.withColumn("valid_from", parse_date_text(F.col("DatSituacao")))
-             .groupBy("numCDA", "valid_from").agg(last.alias("_v")))
-    in_time = Window.partitionBy("numCDA").orderBy(F.asc_nulls_first("valid_from"))
-    until = F.lead("valid_from").over(in_time)  # only the first date can be null
-    return found.select("numCDA", "_v.file_line", "valid_from", until.alias("valid_to"),
-                        until.isNull().alias("is_current"), "_v.codSituacaoCDA", "_v.ValSaldo")
+    until = F.lead("valid_from").over(_in_time())
+    return _versions(feeds).select("numCDA", "file_line", "valid_from", until.alias("valid_to"),
+                                   until.isNull().alias("is_current"), "codSituacaoCDA", "ValSaldo")
 
 
-def open_certificates_by_month(feeds: Feeds) -> DataFrame:
-    """Certificates registered, settled and still open per tax category and month.
+def balance_movement_by_year(feeds: Feeds) -> DataFrame:
+    """Yearly statement of the debt stock per tax category.
 
-    Each certificate counts once, by its current version.  It opens in its
-    registration month; a paid or cancelled one closes in the month of its status
-    date.  Certificates without the dates this needs are left out.
+    Each version of a certificate moves the stock by the difference of its
+    balance to the one before: as new debt for the first version, else as paid,
+    cancelled or other by the version's status.  Movements without a date come
+    before all years.  A certificate belongs to the category of its current type.
+    """
+    whole = _in_time().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    balance = F.coalesce(to_cents(F.col("ValSaldo")), F.lit(0).cast(MONEY))
+    moves = (_versions(feeds, "idNaturezaDivida").withColumn("balance", balance)
+             .withColumn("before", F.lag("balance").over(_in_time()))
+             .withColumn("type", F.last("idNaturezaDivida").over(whole)))
+    types = debt_type_dimension(feeds).select("id_natureza_nk", "nome_natureza")
+    statuses = status_dimension(feeds).select("cod_situacao_nk", "nome_situacao")
+    moves = (moves.join(types, F.col("type") == F.col("id_natureza_nk"), "left")
+             .join(statuses, F.col("codSituacaoCDA") == F.col("cod_situacao_nk"), "left"))
+    kind = (F.when(F.col("before").isNull(), "novas").when(F.col("nome_situacao") == STATUS_PAID, "pagas")
+            .when(F.col("nome_situacao") == STATUS_CANCELLED, "canceladas").otherwise("outras"))
+    change = F.col("balance") - F.coalesce("before", F.lit(0))
+    kinds = ("novas", "pagas", "canceladas", "outras")
+    total = lambda of: exact_sum(F.when(kind == of, change).otherwise(0))
+    years = moves.groupBy(tax_category(F.col("nome_natureza")).alias("categoria"), F.year("valid_from").alias("ano")).agg(
+        *[total(of).alias(of) for of in kinds], exact_sum(change).alias("all"))
+    so_far = Window.partitionBy("categoria").orderBy(F.asc_nulls_first("ano"))
+    final = F.sum("all").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast(MONEY_SUM)
+    return (years.withColumn("saldo_final", final).where(F.col("ano").isNotNull())
+            .select("categoria", "ano", (F.col("saldo_final") - F.col("all")).cast(MONEY_SUM).alias("saldo_inicial"),
+                    *kinds, "saldo_final"))
+
+
+def _followed_certificates(feeds: Feeds) -> DataFrame:
+    """Each certificate once, by its current version: ``categoria``, ``opened``, ``closed`` and ``paid``.
+
+    It opens on its registration date, and a paid or cancelled one closes on
+    its status date.  Certificates without the dates this needs are left out.
     """
     rows = (feeds.debts.withColumn("status_date", parse_date_text(F.col("DatSituacao")))
             .withColumn("opened", parse_date_text(F.col("datCadastramento"))))
     current = latest_by_status_date(
         rows, ["idNaturezaDivida", "codSituacaoCDA", "status_date", "opened"])
     types = debt_type_dimension(feeds).select("id_natureza_nk", "nome_natureza")
-    closing = status_dimension(feeds).where(
-        F.col("nome_situacao").isin(STATUS_PAID, STATUS_CANCELLED)).select("cod_situacao_nk")
-    closed = F.col("cod_situacao_nk").isNotNull()
-    known = (current.join(types, F.col("idNaturezaDivida") == F.col("id_natureza_nk"), "left")
-             .join(closing, F.col("codSituacaoCDA") == F.col("cod_situacao_nk"), "left")
-             .where(F.col("opened").isNotNull() & (~closed | F.col("status_date").isNotNull())))
+    closing = status_dimension(feeds).where(F.col("nome_situacao").isin(STATUS_PAID, STATUS_CANCELLED))
+    settled = F.col("cod_situacao_nk").isNotNull()
+    return (current.join(types, F.col("idNaturezaDivida") == F.col("id_natureza_nk"), "left")
+            .join(closing, F.col("codSituacaoCDA") == F.col("cod_situacao_nk"), "left")
+            .where(F.col("opened").isNotNull() & (~settled | F.col("status_date").isNotNull()))
+            .select(tax_category(F.col("nome_natureza")).alias("categoria"), "opened",
+                    F.when(settled, F.col("status_date")).alias("closed"),
+                    F.coalesce(F.col("nome_situacao") == STATUS_PAID, F.lit(False)).alias("paid")))
+
+
+def open_certificates_by_month(feeds: Feeds) -> DataFrame:
+    """Certificates registered, settled and still open per tax category and month.
+
+    Each certificate counts once, by its current version.  It opens in its
+    registration month; a paid or cancelled one closes in the month of its status
+    date.  Certificates without the dates this needs are left out.
+    """
     month = lambda day: F.trunc(day, "month").alias("mes")
-    events = known.select(
-        tax_category(F.col("nome_natureza")).alias("categoria"),
-        F.explode(F.array_compact(F.array(
-            F.struct(month(F.col("opened")), F.lit(1).alias("a"), F.lit(0).alias("e")),
-            F.when(closed, F.struct(month(F.col("status_date")), F.lit(0).alias("a"),
-                                    F.lit(1).alias("e")))))).alias("_m"))
+    events = _followed_certificates(feeds).select("categoria", F.explode(F.array_compact(F.array(
+        F.struct(month(F.col("opened")), F.lit(1).alias("a"), F.lit(0).alias("e")),
+        F.when(F.col("closed").isNotNull(), F.struct(month(F.col("closed")), F.lit(0).alias("a"),
+                                                     F.lit(1).alias("e")))))).alias("_m"))
     months = events.groupBy("categoria", "_m.mes").agg(
         F.sum("_m.a").alias("abertas"), F.sum("_m.e").alias("encerradas"))
     so_far = Window.partitionBy("categoria").orderBy("mes")
     return months.withColumn("em_aberto", F.sum(F.col("abertas") - F.col("encerradas")).over(so_far))
 
 
+def unpaid_share_by_age(feeds: Feeds, last_day: str = LAST_DAY) -> DataFrame:
+    """Share of debts still unpaid so many months after registration, per tax category.
+
+    The Kaplan-Meier estimate: a certificate counts as unpaid for as long as it
+    is observed, until it is paid or cancelled or until ``last_day``.  Those that
+    would end after that day, or before they begin, are left out.
+    """
+    end, limit = F.coalesce("closed", F.lit(last_day).cast("date")), F.lit(last_day).cast("date")
+    month = lambda day: F.year(day) * 12 + F.month(day)
+    ages = (_followed_certificates(feeds).where((end <= limit) & (end >= F.col("opened")))
+            .groupBy("categoria", (month(end) - month("opened")).cast("int").alias("meses"))
+            .agg(F.count(F.lit(1)).alias("ended"), F.count_if("paid").alias("pagas")))
+    by_age = Window.partitionBy("categoria").orderBy("meses")
+    at_risk = F.sum("ended").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    paid = ages.withColumn("em_risco", at_risk).where(F.col("pagas") > 0)
+    survived = F.product(1 - F.col("pagas") / F.col("em_risco"))
+    return paid.select("categoria", "meses", "em_risco", "pagas", survived.over(
+        by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("nao_paga"))
+
+
 def latest_line(rows: DataFrame) -> DataFrame:
     """Per certificate, the debt row with the greatest file line (all debt columns)."""
     chosen = F.max_by(F.struct(*[F.col(c) for c in DEBT_COLUMNS]), F.col("file_line"))
@@ -104,24 +177,13 @@ def upsert_by_arrival(spark: SparkSession, state_path: str, batch: DataFrame) ->
     """Merge a batch of debt rows into the current-state table at ``state_path``.
 
     The table holds one row per certificate, its greatest file line.  Each
-    merge writes a new version and publishes it only when complete, so a stop
-    mid-write leaves the previous state in force, and replaying the feed or
-    any earlier part of it changes nothing.
+    merge rewrites only the buckets of the batch's certificates and is published
+    when complete, so a stop mid-write leaves the previous state in force, and
+    replaying the feed or any earlier part of it changes nothing.
     """
-    current = read_state(spark, state_path)
-    merged = batch.select(*DEBT_COLUMNS)
-    if current is not None:
-        merged = merged.unionByName(current)
-    version = new_version(spark, state_path)
-    latest_line(merged).write.mode("errorifexists").parquet(f"{version}/table")
-    publish(spark, version)
-    return spark.read.parquet(f"{version}/table")
-
-
-def read_state(spark: SparkSession, state_path: str) -> DataFrame | None:
-    """The current version of a state table, or None before the first merge."""
-    version = current_version(spark, state_path)
-    return spark.read.parquet(f"{version}/table") if version else None
+    upsert(spark, state_path, FEED_SCHEMAS["debts"], "numCDA", batch.select(*DEBT_COLUMNS),
+           lambda current, rows: latest_line(current.unionByName(rows)))
+    return read_state(spark, state_path, FEED_SCHEMAS["debts"])
 
 
 def certificate_upsert_by_arrival(spark: SparkSession, feeds: Feeds,
@@ -178,3 +240,43 @@ SELECT m.categoria, m.mes,
        count(*) FILTER (WHERE date_trunc('month', a) <= mes)
          - count(*) FILTER (WHERE date_trunc('month', e) <= mes) AS em_aberto
 FROM m JOIN k USING (categoria) GROUP BY 1, 2"""
+
+BALANCE_MOVEMENT_BY_YEAR_SQL = WAREHOUSE_CTES_SQL + """,
+v AS (SELECT * FROM pdebts QUALIFY row_number() OVER (PARTITION BY numCDA, data_situacao
+                                                      ORDER BY file_line DESC) = 1),
+b AS (SELECT *, coalesce(CAST(CAST(ValSaldo AS VARCHAR) AS DECIMAL(18,2)), 0) AS bal FROM v),
+m AS (SELECT b.numCDA, b.data_situacao AS d, b.codSituacaoCDA, p.numCDA AS earlier,
+        b.bal - coalesce(p.bal, 0) AS change,
+        (SELECT c.idNaturezaDivida FROM b c WHERE c.numCDA = b.numCDA
+         ORDER BY c.data_situacao DESC NULLS LAST LIMIT 1) AS tipo
+      FROM b LEFT JOIN b p ON p.numCDA = b.numCDA AND b.data_situacao IS NOT NULL
+        AND p.data_situacao IS NOT DISTINCT FROM (SELECT max(q.data_situacao) FROM b q
+              WHERE q.numCDA = b.numCDA AND q.data_situacao < b.data_situacao)),
+k AS (SELECT change, year(d) AS ano,
+        coalesce((SELECT any_value(g.categoria) FROM categorised g JOIN tdim t USING (id_natureza_sk)
+                  WHERE t.id_natureza_nk = m.tipo), 'Outros') AS categoria,
+        CASE WHEN earlier IS NULL THEN 'novas' WHEN s.nome_situacao = 'Paga' THEN 'pagas'
+             WHEN s.nome_situacao = 'Cancelada' THEN 'canceladas' ELSE 'outras' END AS kind
+      FROM m LEFT JOIN sdim s ON s.cod_situacao_nk = m.codSituacaoCDA),
+y AS (SELECT DISTINCT categoria, ano FROM k WHERE ano IS NOT NULL)
+SELECT y.categoria, CAST(y.ano AS INTEGER) AS ano,
+  coalesce(sum(change) FILTER (WHERE k.ano IS NULL OR k.ano < y.ano), 0) AS saldo_inicial,
+  coalesce(sum(change) FILTER (WHERE k.ano = y.ano AND kind = 'novas'), 0) AS novas,
+  coalesce(sum(change) FILTER (WHERE k.ano = y.ano AND kind = 'pagas'), 0) AS pagas,
+  coalesce(sum(change) FILTER (WHERE k.ano = y.ano AND kind = 'canceladas'), 0) AS canceladas,
+  coalesce(sum(change) FILTER (WHERE k.ano = y.ano AND kind = 'outras'), 0) AS outras,
+  coalesce(sum(change) FILTER (WHERE k.ano IS NULL OR k.ano <= y.ano), 0) AS saldo_final
+FROM y JOIN k USING (categoria) GROUP BY 1, 2"""
+
+UNPAID_SHARE_BY_AGE_SQL = OPEN_CERTIFICATES_BY_MONTH_SQL.split("m AS (SELECT DISTINCT")[0].replace(
+    "false) AS closed FROM cur)", """false) AS closed,
+        coalesce(codSituacaoCDA IN (SELECT cod_situacao_nk FROM sdim WHERE nome_situacao = 'Paga'), false) AS paid
+        FROM cur)""") + """
+o AS (SELECT categoria, a, coalesce(e, DATE '2026-12-31') AS z, paid FROM k),
+n AS (SELECT categoria, paid, CAST(datediff('month', a, z) AS INTEGER) AS meses FROM o
+      WHERE z <= DATE '2026-12-31' AND z >= a),
+r AS (SELECT categoria, p.meses, count(*) AS em_risco,
+        count(*) FILTER (WHERE paid AND n.meses = p.meses) AS pagas
+      FROM (SELECT DISTINCT categoria, meses FROM n WHERE paid) p JOIN n USING (categoria)
+      WHERE n.meses >= p.meses GROUP BY 1, 2)
+SELECT *, product(1 - pagas / em_risco) OVER (PARTITION BY categoria ORDER BY meses) AS nao_paga FROM r"""

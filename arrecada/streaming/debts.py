@@ -22,6 +22,7 @@ from arrecada.plans.fact import certificate_feed_counts
 from arrecada.plans.dimensions import debt_type_dimension
 from arrecada.plans.versions import STATE_COLUMNS, status_rank
 from arrecada.session import work_dir
+from arrecada.sources.buckets import read_state, upsert
 from arrecada.sources.feeds import FEED_SCHEMAS, Feeds
 from arrecada.sources.versioned import current_version, is_published, new_version, publish
 
@@ -87,24 +88,13 @@ def dedup_debt_lines(spark: SparkSession, stream: DataFrame, target: str, checkp
     return spark.read.schema(FEED_SCHEMAS["debts"]).parquet(target)
 
 
-def _publish_each_batch(spark: SparkSession, target: str, merge=None):
-    """A ``foreachBatch`` writer publishing one version per micro-batch.
-
-    Without ``merge`` the batch is the whole new table (complete mode).  With
-    it, ``merge(previous, batch)`` builds the new table from the previous
-    published version and the batch's updated rows.
-    """
+def _publish_each_batch(spark: SparkSession, target: str):
+    """A ``foreachBatch`` writer that publishes each micro-batch as the whole new table."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if is_published(spark, target, number):
-            return
-        previous = current_version(spark, target)
-        table = batch
-        if merge is not None and previous is not None:
-            table = merge(spark.read.parquet(previous), batch)
-        attempt = new_version(spark, target, number)
-        table.write.mode("errorifexists").parquet(attempt)
-        publish(spark, attempt)
+        if not is_published(spark, target, batch_id + 1):
+            attempt = new_version(spark, target, batch_id + 1)
+            batch.write.mode("errorifexists").parquet(attempt)
+            publish(spark, attempt)
     return write
 
 
@@ -162,21 +152,21 @@ def latest_status(spark: SparkSession, stream: DataFrame, target: str, checkpoin
 
     The best row per certificate is kept in the streaming state; each batch
     emits only the certificates it changed (update mode), which are upserted
-    into the published state table.  Late rows with older dates never win.
+    into the published state table: only their buckets are rewritten.  Late rows with older dates never win.
     """
     rows = stream.withColumn("status_date", parse_date_text(F.col("DatSituacao")))
     best = (rows.groupBy("numCDA")
             .agg(F.max_by(F.struct(*[F.col(c) for c in STATE_COLUMNS[1:]]),
                           status_rank(F.col("status_date"), F.col("file_line"))).alias("_s"))
             .select("numCDA", *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS[1:]]))
-    _run(best.writeStream.outputMode("update")
-         .foreachBatch(_publish_each_batch(spark, target, merge=_merge_state)), checkpoint)
-    return read_published(spark, target,
-                          "numCDA bigint, file_line bigint, codSituacaoCDA bigint, "
-                          "ValSaldo double, status_date date")
-
+    schema = best.schema
 
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if not is_published(spark, target, batch_id + 1):
+            upsert(spark, target, schema, "numCDA", batch, _merge_state, number=batch_id + 1)
 
+    _run(best.writeStream.outputMode("update").foreachBatch(merge_batch), checkpoint)
+    return read_state(spark, target, schema)
 
 _DATE_SQL = r"""CASE WHEN regexp_full_match(trim({c}),
     '\d{{4}}-\d{{2}}-\d{{2}}([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')

@@ -27,9 +27,9 @@ def rows_of(df) -> list[tuple]:
     return [tuple(norm(v) for v in row) for row in df.collect()]
 
 
-def sql_rows(feeds_dir: str, sql: str) -> list[tuple]:
+def sql_rows(feeds_dir: str, sql: str, *others: str) -> list[tuple]:
     con = duckdb.connect()
-    for name in FEED_NAMES:
+    for name in (*FEED_NAMES, *others):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM '{feeds_dir}/{name}.parquet'")
     return [tuple(norm(v) for v in row) for row in con.execute(sql).fetchall()]
 

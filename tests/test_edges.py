@@ -12,7 +12,7 @@ from arrecada.operators.components import connected_components
 from arrecada.operators.ntile import ntile_buckets
 from arrecada.operators.numbering import dense_number, exclusive_prefix_sum
 from arrecada.plans import curves, debtors, dimensions, fact, reports, search
-from tests.helpers import golden_feeds, rows_of
+from tests.helpers import golden_feeds, make_feeds, rows_of, same_rows
 
 
 def test_debtor_dimension_first_record_wins(spark):
@@ -264,3 +264,20 @@ def test_curve_reaches_one_hundred_for_full_categories(spark, small_dir):
             assert share == pytest.approx(100.0)
     shares = [r[1] for r in rows_of(curves.cumulative_balance_curve(spark, feeds))]
     assert shares == sorted(shares)
+
+
+def test_certificates_with_many_lines_are_joined_in_pieces(spark):
+    # Made-up certificates: one with many scores and links, one with neither, one with one link.
+    feeds = make_feeds(
+        spark, debts=[(n, 2020, 1, 3, 1.0 * n, "2020-01-01", None, 1, line) for n, line in
+                      ((1, 1), (2, 2), (1, 3), (3, 4), (1, 3))],
+        recovery_scores=[(1, i / 10, i) for i in range(1, 10)] + [(1, 0.1, 1)],
+        debtor_links=[(1, i % 4, i) for i in range(1, 13)] + [(3, 7, 13)])
+    whole = fact.debt_fact(spark, feeds)
+    pieces = fact.debt_fact(spark, feeds, lines_per_piece=4)
+    assert len(rows_of(whole)) == 3 * 10 * 12 + 2
+    assert same_rows(rows_of(pieces), rows_of(whole))
+    split = fact._split_certificates(feeds, 13, 4)
+    assert [tuple(r) for r in split.collect()] == [(1, 3, 3)]
+    links = fact._in_pieces(feeds.debtor_links, split, "_l_piece", "file_line")
+    assert links.select("numCDA", "_s_piece", "_l_piece").distinct().count() > 6

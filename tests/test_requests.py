@@ -1,13 +1,16 @@
 """Search requests answered from the warehouse, and jobs that write to a given target."""
 
 import os
+import random
 import tempfile
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from arrecada import jobs
-from arrecada.plans import search, served
+from arrecada.plans import search, served, shared_search
 from arrecada.sources.feeds import FEED_NAMES, read_feeds
 from arrecada.sources.versioned import current_version
 from tests.helpers import norm, rows_of, same_rows
@@ -33,6 +36,51 @@ def test_requests_equal_ranking_by_sql(spark, small_dir, warehouse_dir):
     assert reasons and not reasons.keys() & {row[0] for row in expected}
 
 
+def test_deep_pages_and_many_requests_give_the_same_answers(spark, small_dir, warehouse_dir, monkeypatch):
+    requests = spark.read.parquet(f"{small_dir}/search_requests.parquet").where("request_id % 4 = 0")
+    wh = served.open_warehouse(spark, warehouse_dir)
+    expected = rows_of(served.answer_requests(wh, requests)[0])
+    monkeypatch.setattr(served, "SEARCHES_AT_ONCE", 3)
+    monkeypatch.setattr(served, "ROWS_KEPT", 250)
+    assert expected and same_rows(rows_of(served.answer_requests(wh, requests)[0]), expected)
+
+
+def test_all_requests_share_one_scan_of_the_fact(spark, small_dir, warehouse_dir):
+    requests = spark.read.parquet(f"{small_dir}/search_requests.parquet")
+    wh = served.open_warehouse(spark, warehouse_dir)
+    for some in (requests.limit(6), requests):
+        plan = served.answer_requests(wh, some)[0]._jdf.queryExecution().optimizedPlan()
+        assert plan.collectLeaves().toString().count("id_divida_ativa") == 1
+
+
+def test_first_rows_of_a_search_by_sorting():
+    draw, rows = random.Random(12), []
+    for i in range(60_000):
+        balance = draw.choice([None, None, draw.randrange(-50, 50)])
+        rows.append((i, draw.randrange(9), balance, draw.randrange(2000, 2010), draw.randrange(4)))
+    draw.shuffle(rows)
+    for by_year, descending in ((True, True), (True, False), (False, True), (False, False)):
+        search = shared_search.Search(7, first_year=2003, by_year=by_year, descending=descending, limit=50,
+                                      offset=200, types=frozenset({1, 2}))
+        first = shared_search.FirstRows(search)
+        for start in range(0, len(rows), 7_000):
+            ids, numbers, cents, years, types = zip(*rows[start:start + 7_000])
+            batch = pa.record_batch({
+                "id_divida_ativa": ids, "num_cda_nk": numbers, "valor_saldo": cents, "ano_inscricao": years,
+                "id_natureza_sk": types, "id_situacao_sk": types, "prob_recuperacao": years})
+            first.add(batch, {"num_cda_nk": np.array(numbers), "cents": np.array([c or 0 for c in cents]),
+                              "ano_inscricao": np.array(years), "id_natureza_sk": np.array(types),
+                              "known": np.array([c is not None for c in cents])})
+
+        def order(row):
+            value = row[3] if by_year else row[2]
+            unknown = -1 if descending else 1
+            return (unknown if value is None else 0, (-value if descending else value) if value is not None else 0, row[0])
+
+        expected = sorted((r for r in rows if r[3] >= 2003 and r[4] in (1, 2)), key=order)[:250]
+        assert [i for b in first.rows() for i in b["id_divida_ativa"].to_pylist()] == [r[0] for r in expected]
+
+
 def test_refresh_replaces_the_warehouse_at_its_target(spark, small_dir, warehouse_dir):
     first = current_version(spark, warehouse_dir)
     jobs.refresh_warehouse(spark, small_dir, warehouse_dir)
