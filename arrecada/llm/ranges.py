@@ -56,6 +56,12 @@ def new_file(folder: str, ending: str) -> tuple[str, NativeFile]:
     return f"{folder}/{name}", system.open_output_stream(f"{where}/{name}", compression=None)
 
 
+def open_file(path: str) -> NativeFile:
+    """An open file, to be read at any place."""
+    system, where = _located(path)
+    return system.open_input_file(where)
+
+
 def read_ranges(files: Sequence[str], offsets: Sequence[int], lengths: Sequence[int]
                 ) -> Iterator[tuple[int, bytes]]:
     """The bytes of each range with its position in the arguments, in file order.
@@ -72,8 +78,7 @@ def read_ranges(files: Sequence[str], offsets: Sequence[int], lengths: Sequence[
                and offsets[order[stop]] + lengths[order[stop]] - start <= AT_ONCE):
             end = max(end, offsets[order[stop]] + lengths[order[stop]])
             stop += 1
-        system, where = _located(files[first])
-        with system.open_input_file(where) as file:
+        with open_file(files[first]) as file:
             data = file.read_at(end - start, start)
         for i in order[at:stop]:
             yield i, data[offsets[i] - start:offsets[i] - start + lengths[i]]

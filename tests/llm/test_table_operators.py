@@ -60,6 +60,10 @@ def test_top_products_by_brute_force(spark):
         best = np.lexsort((ids, -scores))[:10]
         expected += [(q, n + 1, int(ids[b]), int(scores[b])) for n, b in enumerate(best)]
     assert sorted(map(tuple, found)) == expected
+    small_groups = vector_search.top_products(frame, frame.where("id % 100 = 0"), 10, group_rows=30)
+    assert sorted(map(tuple, small_groups.collect())) == expected
+    nothing = frame.where("false")
+    assert not vector_search.top_products(nothing, frame).collect() + vector_search.top_products(frame, nothing).collect()
     odd = spark.createDataFrame([([0.5, -0.001],), ([float("nan")],), ([None],), (None,), ([],)], "v array<float>")
     assert [r[0] for r in odd.select(vector_search.whole_numbers(F.col("v"))).collect()] == [[512, -2], None, None, None, []]
 
