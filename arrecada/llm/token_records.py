@@ -33,6 +33,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 #: Pieces whose ids a worker remembers before it starts anew.
 REMEMBERED = 400_000
+#: Longer pieces are rare, and are not remembered.
+LONGEST_REMEMBERED = 64
 #: Texts encoded and written together, and new pieces encoded together.
 TEXTS_AT_ONCE = 500
 PIECES_AT_ONCE = 200
@@ -88,10 +90,14 @@ class WordEncoder:
         cut = [self.splitter.pieces(t.lower()) if is_plain(t) else t for t in texts]
         if len(self.known) > REMEMBERED:
             self.known = {}  # the frequent pieces are soon back
-        self.known |= self._new(list(set().union(*(c for c in cut if isinstance(c, list)))
-                                     - self.known.keys()))
+        new = self._new(list(set().union(*(c for c in cut if isinstance(c, list))) - self.known.keys()))
+        self.known |= new
         of = self.known.__getitem__
-        return [b"".join(map(of, c)) if isinstance(c, list) else self._whole(c) for c in cut]
+        encoded = [b"".join(map(of, c)) if isinstance(c, list) else self._whole(c) for c in cut]
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self.known[piece]
+        return encoded
 
 
 @lru_cache(maxsize=1)
