@@ -3,6 +3,10 @@
 Each stage takes a session, the documents that the stage before it kept and
 the folder of the tables.  Its result is written to the shared work folder and
 read back, so a stage that fails can be repeated from there.
+
+Null and empty texts fail the quality rules and go no further.  Of repeated
+rows and of near duplicates the one with the smallest id stays; if ids repeat
+as well, any one of them.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
