@@ -98,12 +98,12 @@ def feed_csv_ingest(spark: SparkSession, feeds: Feeds, target: str | None = None
         expected = source.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
                                   if dict(source.dtypes)[c] == "string" else F.col(c)
                                   for c in source.columns])
-        diff = expected.exceptAll(back).unionByName(back.exceptAll(expected))
-        tagged = back.select(F.lit(1).alias("_read"), F.lit(0).alias("_diff")).unionByName(
-            diff.select(F.lit(0).alias("_read"), F.lit(1).alias("_diff")))
-        row = tagged.agg(F.lit(name).alias("table_name"),
-                         F.coalesce(F.sum("_read"), F.lit(0)).cast("long").alias("rows_read"),
+        both = expected.withColumn("_side", F.lit(1)).unionByName(back.withColumn("_side", F.lit(-1)))
+        copies = both.groupBy(*source.columns).agg(F.abs(F.sum("_side")).alias("_diff"),
+                                                   F.count_if(F.col("_side") == -1).alias("_read"))
+        row = copies.agg(F.coalesce(F.sum("_read"), F.lit(0)).cast("long").alias("rows_read"),
                          F.coalesce(F.sum("_diff"), F.lit(0)).cast("long").alias("mismatched_rows"))
+        row = row.select(F.lit(name).alias("table_name"), "*")
         out = row if out is None else out.unionByName(row)
     return out
 

@@ -16,13 +16,15 @@ from pyspark.sql import SparkSession
 #: Settings a job session should carry: adaptive execution re-plans joins and
 #: partition counts from runtime sizes and splits skewed join partitions;
 #: streaming state (seen lines, current rows per certificate) lives in RocksDB,
-#: off the executor heap.
+#: off the executor heap.  In ANSI mode a number that does not fit fails the job
+#: instead of becoming null.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
