@@ -15,10 +15,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arrecada.operators.numbering import exclusive_prefix_sum, range_bounds, range_count
+from arrecada.operators.numbering import ROWS_PER_RANGE, exclusive_prefix_sum, range_count
+
+#: Values whose natural logarithms lie within one part in so many share a bin.
+BINS_PER_E = 2000
 
 
 def _bucket_of(rank: Column, z: Column, m: Column) -> Column:
@@ -45,14 +48,29 @@ def ranked_values(df: DataFrame, group: str, value: str, weight: str | None = No
                                 bounds=bounds, group_total="_n")
 
 
-def value_bounds(source: DataFrame, value: str, rows: int) -> list[float]:
-    """Range bounds for ranking ``value``, from a cheap source of the same values.
+def value_bounds(source: DataFrame, value: str, rows: int, rows_per_range: int = ROWS_PER_RANGE,
+                 step: float = 0.01) -> list[float]:
+    """Bounds between ranges of ``value`` with about ``rows_per_range`` distinct values each.
 
-    ``rows`` is an upper bound of the rows to rank; below one range's worth no
-    sketch is computed at all.
+    ``rows`` is an upper bound of the rows to rank; below one range's worth
+    nothing is read.  Otherwise the values are counted in narrow bins, whose
+    number does not grow with the rows.  A bin counts for no more than the
+    multiples of ``step`` that fit into it, since equal values are ranked as one.
     """
-    ranges = range_count(rows)
-    return range_bounds(source, value, ranges) if ranges > 1 else []
+    if range_count(rows, rows_per_range) <= 1:
+        return []
+    number = F.col(value).cast("double")
+    bins = (source.where(number.isNotNull() & ~F.isnan(number))
+            .groupBy(F.floor(F.log1p(F.abs(number)) * BINS_PER_E).alias("_bin"), F.signum(number).alias("_sign"))
+            .agg(F.count(F.lit(1)).alias("_rows"), F.min(number).alias("_low")))
+    width = F.exp((F.col("_bin") + 1) / BINS_PER_E) - F.exp(F.col("_bin") / BINS_PER_E)
+    size = F.least(F.col("_rows").cast("double"), width / step + 1)
+    order = Window.partitionBy().orderBy("_low")
+    bins = bins.select("_low", size.alias("_size")).withColumn("_range", F.floor(
+        F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+        / rows_per_range))
+    firsts = bins.groupBy("_range").agg(F.min("_low").alias("_low")).where("_range > 0")
+    return sorted(row["_low"] for row in firsts.collect())
 
 
 def ntile_buckets(df: DataFrame, group: str, value: str, weight: str | None = None,

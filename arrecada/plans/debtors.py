@@ -1,10 +1,9 @@
 """Reports about debtors: who owes, how much, and who shares certificates.
 
-Fact rows keyed by debtor come from ``weighted_fact(by_debtor=True)``: one row
-per debt row and linked person id with the number of fact rows it stands
-for.  They are aggregated per person id before the debtor dimension is
-joined, so a company linked to a tenth of all certificates is combined
-map-side and the dimension join sees one row per debtor.
+Debts are summed per certificate before they meet its linked persons, and per
+person id before the debtor dimension is joined.  So a company linked to a
+tenth of all certificates is combined map-side and the dimension join sees one
+row per debtor.
 """
 
 from __future__ import annotations
@@ -15,7 +14,8 @@ from pyspark.sql import functions as F
 from arrecada.functions.money import MONEY_SUM, exact_sum, to_cents, weighted_amount
 from arrecada.operators.components import connected_components
 from arrecada.plans.dimensions import debtor_dimension
-from arrecada.plans.fact import WAREHOUSE_CTES_SQL, build_dimensions, weighted_fact, with_debtor_key
+from arrecada.plans.fact import (
+    WAREHOUSE_CTES_SQL, build_dimensions, keyed_debts, weighted_fact, with_debtor_key)
 from arrecada.sources.feeds import Feeds
 
 #: The largest company in the register, the default subject of a debtor drill-down.
@@ -30,49 +30,44 @@ def debtor_rows(spark: SparkSession, feeds: Feeds, debtors: DataFrame | None = N
     return with_debtor_key(rows, debtors if debtors is not None else debtor_dimension(feeds))
 
 
-def _debtor_measures(spark: SparkSession, feeds: Feeds, keys: list[str], *measures
-                     ) -> DataFrame:
-    """Weighted fact rows aggregated per person id (and ``keys``) before any dimension join.
+def _certificate_debts(spark: SparkSession, feeds: Feeds, *keys: str) -> DataFrame:
+    """One row per certificate, linked person id and ``keys`` with its fact rows and balances.
 
-    A person id and its debtor member correspond one to one (a null id, or
-    no link, to the null-id member), so grouping by person id groups by
-    member while the hot company is still combined map-side.
+    Debts are summed per certificate before the links are joined, so a
+    certificate's debt rows are never repeated for each of its debtors.
+    ``quantidade`` counts fact rows; the person id is null without a link.
     """
-    rows = weighted_fact(feeds, build_dimensions(spark, feeds), by_debtor=True)
-    return rows.groupBy("idPessoa", *keys).agg(*measures)
+    balance = F.col("valor_saldo")
+    debts = keyed_debts(feeds, build_dimensions(spark, feeds)).groupBy("numCDA", *keys).agg(
+        F.count(F.lit(1)).alias("_debts"), F.sum(balance).alias("_saldo"),
+        F.sum(F.when(balance > 0, balance)).alias("_positivo"))
+    scores = feeds.recovery_scores.groupBy("numCDA").agg(F.count(F.lit(1)).alias("_scores"))
+    people = feeds.debtor_links.groupBy("numCDA", "idPessoa").agg(F.count(F.lit(1)).alias("_links"))
+    copies = F.coalesce("_scores", F.lit(1)) * F.coalesce("_links", F.lit(1))
+    return (debts.join(scores, "numCDA", "left").join(people, "numCDA", "left").select(
+        "numCDA", "idPessoa", *keys, (F.col("_debts") * copies).alias("quantidade"),
+        weighted_amount(F.col("_saldo"), copies).alias("saldo"),
+        weighted_amount(F.col("_positivo"), copies).alias("saldo_positivo")))
 
 
 def person_type_breakdown(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Fact rows, certificates and balance for PF, PJ and rows without a debtor."""
     debtors = debtor_dimension(feeds)
-    per_cert = _debtor_measures(
-        spark, feeds, ["numCDA"], F.sum("_w").alias("_w"),
-        F.sum(weighted_amount(F.col("valor_saldo"), F.col("_w"))).alias("_saldo"))
-    per_debtor = with_debtor_key(per_cert, debtors)
+    per_debtor = with_debtor_key(_certificate_debts(spark, feeds), debtors)
     typed = per_debtor.join(debtors.select("id_devedor_sk", "tipo_pessoa"), "id_devedor_sk", "left")
     return typed.groupBy("tipo_pessoa").agg(
-        F.sum("_w").cast("long").alias("quantidade"),
-        F.countDistinct("numCDA").alias("certificados"),
-        exact_sum(F.col("_saldo")).alias("saldo"))
-
-
-def _per_debtor(spark: SparkSession, feeds: Feeds, debtors: DataFrame) -> DataFrame:
-    positive = F.when(F.col("valor_saldo") > 0, F.col("valor_saldo"))
-    per = _debtor_measures(
-        spark, feeds, [],
-        F.sum("_w").cast("long").alias("quantidade"),
-        F.countDistinct("numCDA").alias("certificados"),
-        F.countDistinct("id_natureza_sk").alias("tipos"),
-        exact_sum(weighted_amount(F.col("valor_saldo"), F.col("_w"))).alias("saldo"),
-        F.coalesce(exact_sum(weighted_amount(positive, F.col("_w"))),
-                   F.lit(0).cast(MONEY_SUM)).alias("saldo_positivo"))
-    return with_debtor_key(per, debtors).where(F.col("id_devedor_sk").isNotNull())
+        F.sum("quantidade").cast("long").alias("quantidade"),
+        F.countDistinct("numCDA").alias("certificados"), exact_sum(F.col("saldo")).alias("saldo"))
 
 
 def debtor_portfolio_summary(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Per debtor: fact rows, distinct certificates and types, balances."""
-    debtors = debtor_dimension(feeds)
-    per = _per_debtor(spark, feeds, debtors)
+    per = _certificate_debts(spark, feeds, "id_natureza_sk").groupBy("idPessoa").agg(
+        F.sum("quantidade").cast("long").alias("quantidade"),
+        F.countDistinct("numCDA").alias("certificados"),
+        F.countDistinct("id_natureza_sk").alias("tipos"), exact_sum(F.col("saldo")).alias("saldo"),
+        F.coalesce(exact_sum(F.col("saldo_positivo")), F.lit(0).cast(MONEY_SUM)).alias("saldo_positivo"))
+    per = with_debtor_key(per, debtor_dimension(feeds)).where(F.col("id_devedor_sk").isNotNull())
     return per.select(
         "id_devedor_sk", F.col("idPessoa").alias("id_pessoa_nk"), "quantidade", "certificados",
         "tipos", "saldo", "saldo_positivo")
@@ -81,10 +76,8 @@ def debtor_portfolio_summary(spark: SparkSession, feeds: Feeds) -> DataFrame:
 def top_debtors_by_balance(spark: SparkSession, feeds: Feeds, top: int = 100) -> DataFrame:
     """The ``top`` debtors with the largest summed balance, ranked."""
     debtors = debtor_dimension(feeds)
-    per = with_debtor_key(_debtor_measures(
-        spark, feeds, [],
-        exact_sum(weighted_amount(F.col("valor_saldo"), F.col("_w"))).alias("saldo"),
-        F.countDistinct("numCDA").alias("certificados")), debtors)
+    per = with_debtor_key(_certificate_debts(spark, feeds).groupBy("idPessoa").agg(
+        exact_sum(F.col("saldo")).alias("saldo"), F.count("numCDA").alias("certificados")), debtors)
     per = per.where(F.col("id_devedor_sk").isNotNull() & F.col("saldo").isNotNull())
     leaders = per.orderBy(F.desc("saldo"), F.asc("id_devedor_sk")).limit(top)
     ranked = leaders.withColumn("posicao", F.row_number().over(
@@ -123,7 +116,9 @@ def approx_distinct_debtors_by_type(spark: SparkSession, feeds: Feeds,
     id.  So no dimension join is needed.
     """
     dims = build_dimensions(spark, feeds)
-    rows = weighted_fact(feeds, dims, by_debtor=True)
+    types = keyed_debts(feeds, dims).select("numCDA", "id_natureza_sk").distinct()
+    people = feeds.debtor_links.select("numCDA", "idPessoa").distinct()
+    rows = types.join(people, "numCDA", "left")
     has_null_member = (feeds.debtor_links.where(F.col("idPessoa").isNull())
                        .select(F.lit(True)).limit(1).scalar())
     is_member = F.col("idPessoa").isNotNull() | F.coalesce(has_null_member, F.lit(False))

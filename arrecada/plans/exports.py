@@ -39,16 +39,17 @@ def flat_debt_rows(spark: SparkSession, feeds: Feeds) -> DataFrame:
 def flat_debt_export(spark: SparkSession, feeds: Feeds, target: str | None = None) -> DataFrame:
     """Write the flat debt table partitioned by enrolment year; return what was written.
 
-    Rows are clustered by year and spread over the shuffle partitions within a
-    year, so each task writes one or a few year folders and a large year is
-    written by many tasks; files are capped at ``MAX_ROWS_PER_FILE`` rows.
-    Readers filtering on a year read only its folder.
+    A year is written by one task for every ``MAX_ROWS_PER_FILE`` of its debts,
+    so small years fill one file and large ones many full files.  Readers
+    filtering on a year read only its folder.
     """
     target = target or fresh_path(spark, "flat_debt")
     rows = flat_debt_rows(spark, feeds)
-    spread = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartition("ano_inscricao", F.pmod(F.xxhash64("id_divida_ativa"), F.lit(spread)))
-     .write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    years = feeds.debts.groupBy(F.col("anoInscricao").alias("_year")).agg(
+        F.ceil(F.count(F.lit(1)) / MAX_ROWS_PER_FILE).alias("_files"))
+    spread = rows.join(years, F.col("ano_inscricao").eqNullSafe(F.col("_year")), "left")
+    (spread.repartition("ano_inscricao", F.pmod(F.xxhash64("id_divida_ativa"), F.col("_files")))
+     .select(*rows.columns).write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
      .partitionBy("ano_inscricao").parquet(target))
     written = spark.read.parquet(target)
     return written.select(*rows.columns)

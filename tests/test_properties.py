@@ -5,7 +5,7 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from arrecada.operators.ntile import ntile_buckets
+from arrecada.operators.ntile import ntile_buckets, value_bounds
 from arrecada.operators.numbering import exclusive_prefix_sum
 from tests.helpers import rows_of
 
@@ -54,3 +54,14 @@ def test_prefix_sum_equals_running_total(spark, rows, cuts):
     for g, o, v in data:
         assert got[o] == (running.get(g, 0), totals[g])
         running[g] = running.get(g, 0) + v
+
+
+def test_bounds_from_bins_split_distinct_values_evenly(spark):
+    # A third of all rows hold one value; it counts once.
+    values = [i / 100 for i in range(1, 20_001)] + [-5.0] * 10 + [150.0] * 10_000
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "v double")
+    bounds = value_bounds(df, "v", len(values), rows_per_range=2_000)
+    sizes = [len([v for v in set(values) if low <= v < high])
+             for low, high in zip([-10.0, *bounds], [*bounds, 1e9])]
+    assert len(sizes) >= 9 and max(sizes) <= 2_500
+    assert value_bounds(df, "v", 2_000, rows_per_range=2_000) == []
