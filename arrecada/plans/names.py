@@ -17,11 +17,12 @@ import unicodedata
 from itertools import combinations, product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from arrecada.plans.dimensions import debtor_master_records
+from arrecada.session import fresh_path
 from arrecada.sources.feeds import Feeds
 
 MOST_EDITS = 2
@@ -70,22 +71,26 @@ def _keys(name: Column, size: Column, move: Column) -> Column:
 
 
 def _with_keys(names: DataFrame, moves: list[tuple[int, ...]]) -> DataFrame:
-    """Each ``name`` with its keys under the given moves."""
+    """Each ``name`` with its keys under the given moves; two moves can give the same key."""
     listed = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(("i", "j", "one", "other", "end"), m)])
                        for m in moves])
     moved = names.select("name", F.explode(listed).alias("m")).withColumn("size", F.length("name") - F.col("m.end"))
     return (moved.where(F.col("size") > 0).select("name", _keys(F.col("name"), F.col("size"), F.col("m")).alias("key"))
-            .where(F.col("key").isNotNull()).distinct())
+            .where(F.col("key").isNotNull()))
 
 
 def near_names(typed: DataFrame, registered: DataFrame) -> DataFrame:
     """Pairs ``typed``, ``registered`` of names within ``MOST_EDITS``, with their ``distancia``.
 
-    Both frames have one column ``name`` of distinct, non-empty names.
+    Both frames have one column ``name`` of distinct, non-empty names.  A name has up to 150
+    keys, which Spark does not count when it judges a table small enough to be sent to
+    every task or to be handled by one.  So typed names are dealt out before their keys are
+    cut, and the keys are always sorted and merged.
     """
-    asked = _with_keys(typed, MOVES).withColumnRenamed("name", "typed")
+    tasks = int(typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked = _with_keys(typed.repartition(tasks), MOVES).withColumnRenamed("name", "typed")
     known = _with_keys(registered, [m for m in MOVES if not any(m[2:])]).withColumnRenamed("name", "registered")
-    pairs = asked.join(known, "key").select("typed", "registered").distinct()
+    pairs = asked.hint("merge").join(known, "key").select("typed", "registered").distinct()
     return pairs.withColumn("distancia", F.levenshtein("typed", "registered", MOST_EDITS)).where("distancia >= 0")
 
 
@@ -95,11 +100,14 @@ def debtor_name_matches(feeds: Feeds, lookups: DataFrame) -> DataFrame:
     Names are compared in ``normal_form``.  All persons at the smallest
     distance are given; names with nobody within ``MOST_EDITS`` give no row.
     """
-    people = debtor_master_records(feeds).select("idpessoa", "descNome", normalised("descNome").alias("registered"))
+    spark, path = lookups.sparkSession, fresh_path(lookups.sparkSession, "normalised-names")
+    debtor_master_records(feeds).select(
+        "idpessoa", "descNome", normalised("descNome").alias("registered")).write.parquet(path)
+    people = spark.read.parquet(path)  # read twice below
     asked = lookups.select("lookup_id", normalised("nome").alias("typed"))
     distinct = lambda df, column: df.select(F.col(column).alias("name")).where(F.length("name") > 0).distinct()
     near = near_names(distinct(asked, "typed"), distinct(people, "registered"))
-    best = near.groupBy("typed").agg(F.min("distancia").alias("distancia"))
-    found = near.join(best, ["typed", "distancia"])
-    return asked.join(found, "typed").join(people, "registered").select(
-        "lookup_id", "idpessoa", "descNome", "distancia")
+    smallest = F.min("distancia").over(Window.partitionBy("typed"))
+    found = near.withColumn("_smallest", smallest).where(F.col("distancia") == F.col("_smallest"))
+    return (found.hint("merge").join(asked, "typed").hint("merge").join(people, "registered")
+            .select("lookup_id", "idpessoa", "descNome", "distancia"))

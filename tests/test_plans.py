@@ -2,7 +2,7 @@
 
 import pytest
 
-from arrecada.plans import curves, debtors, dimensions, fact, reports, search
+from arrecada.plans import curves, debtors, dimensions, fact, names, reports, search
 from arrecada.sources.feeds import read_feeds
 
 PLANS = [reports.count_by_debt_type, reports.balance_by_debt_type, reports.status_distribution,
@@ -37,3 +37,8 @@ def test_reports_read_only_needed_columns(spark, small_dir):
     debts_scan = [line for line in _physical(df).split("\n")
                   if "FileScan" in line and "debts.parquet" in line][0]
     assert "ReadSchema: struct<numCDA:bigint,anoInscricao:int>" in debts_scan
+
+
+def test_typed_names_are_never_sent_to_every_task(spark, small_dir):
+    lookups = spark.read.parquet(f"{small_dir}/name_lookups.parquet")
+    assert "Broadcast" not in _physical(names.debtor_name_matches(read_feeds(spark, small_dir), lookups))
