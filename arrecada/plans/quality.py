@@ -6,6 +6,8 @@ reference lists of types and statuses are broadcast after a size check.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,24 @@ PROBLEMS = ("bad_registration_date", "bad_status_date", "negative_balance", "nul
             "unknown_status", "unknown_type")
 
 
+def certificate_rows(feeds: Feeds, *names: str) -> DataFrame:
+    """Per certificate, its number of rows in each named feed, and ``_named``, its links with a person.
+
+    All feeds are counted in one aggregation.  Counts take little room in a shuffle, so
+    one task gets very many certificates; joining counts would have it hold and sort each
+    feed's certificates as well.  A missing number never equals that of another feed.
+    """
+    def counted(place: int, name: str) -> DataFrame:
+        feed, none = getattr(feeds, name), F.lit(None)
+        return feed.select(
+            "numCDA", F.when(F.col("numCDA").isNull(), place).alias("_feed"),
+            *[(F.lit(1) if other == name else none).cast("int").alias(other) for other in names],
+            (F.col("idPessoa") if name == "debtor_links" else none).cast("long").alias("_named"))
+
+    rows = reduce(DataFrame.unionAll, [counted(place, name) for place, name in enumerate(names)])
+    return rows.groupBy("numCDA", "_feed").agg(*[F.count(c).alias(c) for c in (*names, "_named")]).drop("_feed")
+
+
 def fact_fanout_by_certificate(feeds: Feeds) -> DataFrame:
     """Per certificate in the debt feed: debt, score and link rows and fact rows."""
     debts = feeds.debts.groupBy("numCDA").agg(F.count(F.lit(1)).alias("debt_rows"))
@@ -75,14 +95,10 @@ def unmatched_debt_codes(feeds: Feeds) -> DataFrame:
 
 def orphan_feed_rows(feeds: Feeds) -> DataFrame:
     """Score and link rows naming certificates absent from the debt feed."""
-    known = feeds.debts.select("numCDA").distinct()
-
-    def orphans(df: DataFrame, name: str) -> DataFrame:
-        per = df.groupBy("numCDA").agg(F.count(F.lit(1)).alias("rows"))
-        return per.join(known, "numCDA", "left_anti").select(F.lit(name).alias("feed"), "numCDA", "rows")
-
-    return orphans(feeds.recovery_scores, "recovery_scores").unionByName(
-        orphans(feeds.debtor_links, "debtor_links"))
+    names = ("recovery_scores", "debtor_links")
+    counts = certificate_rows(feeds, "debts", *names).where("debts = 0")
+    per_feed = F.explode(F.array(*[F.struct(F.lit(n).alias("feed"), F.col(n).alias("rows")) for n in names]))
+    return counts.select("numCDA", per_feed.alias("f")).where("f.rows > 0").select("f.feed", "numCDA", "f.rows")
 
 
 def duplicate_certificate_report(feeds: Feeds) -> DataFrame:

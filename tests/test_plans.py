@@ -2,7 +2,7 @@
 
 import pytest
 
-from arrecada.plans import curves, debtors, dimensions, fact, names, reports, search
+from arrecada.plans import curves, debtors, dimensions, fact, names, quality, reports, search
 from arrecada.sources.feeds import read_feeds
 
 PLANS = [reports.count_by_debt_type, reports.balance_by_debt_type, reports.status_distribution,
@@ -42,3 +42,9 @@ def test_reports_read_only_needed_columns(spark, small_dir):
 def test_typed_names_are_never_sent_to_every_task(spark, small_dir):
     lookups = spark.read.parquet(f"{small_dir}/name_lookups.parquet")
     assert "Broadcast" not in _physical(names.debtor_name_matches(read_feeds(spark, small_dir), lookups))
+
+
+@pytest.mark.parametrize("check", [quality.orphan_feed_rows])
+def test_certificates_of_all_feeds_are_counted_without_joins(spark, small_dir, check):
+    text = _physical(check(read_feeds(spark, small_dir)))
+    assert "Join" not in text and "Sort" not in text
