@@ -54,13 +54,8 @@ def fact_fanout_by_certificate(feeds: Feeds) -> DataFrame:
 
 def certificates_without_debtor(feeds: Feeds) -> DataFrame:
     """Certificates no debtor answers for (no link with a non-null person id)."""
-    debts = feeds.debts.groupBy("numCDA").agg(F.count(F.lit(1)).alias("debt_rows"))
-    links = feeds.debtor_links.groupBy("numCDA").agg(
-        F.count(F.lit(1)).alias("link_rows"), F.count("idPessoa").alias("_named"))
-    joined = debts.join(links, "numCDA", "left")
-    return (joined.where(F.coalesce(F.col("_named"), F.lit(0)) == 0)
-            .select("numCDA", "debt_rows",
-                    F.coalesce(F.col("link_rows"), F.lit(0)).cast("long").alias("link_rows")))
+    counts = certificate_rows(feeds, "debts", "debtor_links").where("debts > 0 AND _named = 0")
+    return counts.select("numCDA", F.col("debts").alias("debt_rows"), F.col("debtor_links").alias("link_rows"))
 
 
 def _known(codes: DataFrame, column: str) -> DataFrame:
