@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from arrecada.functions.dates import parse_date_text
 from arrecada.operators.broadcast import bounded_broadcast
-from arrecada.plans.fact import certificate_feed_counts
 from arrecada.session import fresh_path
 from arrecada.sources.feeds import FEED_SCHEMAS, Feeds
 
@@ -42,14 +41,11 @@ def certificate_rows(feeds: Feeds, *names: str) -> DataFrame:
 
 def fact_fanout_by_certificate(feeds: Feeds) -> DataFrame:
     """Per certificate in the debt feed: debt, score and link rows and fact rows."""
-    debts = feeds.debts.groupBy("numCDA").agg(F.count(F.lit(1)).alias("debt_rows"))
-    counts = certificate_feed_counts(feeds)
-    joined = debts.join(counts, "numCDA", "left")
-    s = F.coalesce(F.col("score_rows"), F.lit(0)).cast("long")
-    l_ = F.coalesce(F.col("link_rows"), F.lit(0)).cast("long")
-    return joined.select(
-        "numCDA", "debt_rows", s.alias("score_rows"), l_.alias("link_rows"),
-        (F.col("debt_rows") * F.greatest(s, F.lit(1)) * F.greatest(l_, F.lit(1))).alias("fact_rows"))
+    counts = certificate_rows(feeds, "debts", "recovery_scores", "debtor_links").where("debts > 0")
+    scores, links = F.col("recovery_scores"), F.col("debtor_links")
+    return counts.select(
+        "numCDA", F.col("debts").alias("debt_rows"), scores.alias("score_rows"), links.alias("link_rows"),
+        (F.col("debts") * F.greatest(scores, F.lit(1)) * F.greatest(links, F.lit(1))).alias("fact_rows"))
 
 
 def certificates_without_debtor(feeds: Feeds) -> DataFrame:

@@ -44,8 +44,8 @@ def test_typed_names_are_never_sent_to_every_task(spark, small_dir):
     assert "Broadcast" not in _physical(names.debtor_name_matches(read_feeds(spark, small_dir), lookups))
 
 
-@pytest.mark.parametrize("check", [quality.orphan_feed_rows,
-                                   quality.certificates_without_debtor])
+@pytest.mark.parametrize("check", [quality.orphan_feed_rows, quality.certificates_without_debtor,
+                                   quality.fact_fanout_by_certificate])
 def test_certificates_of_all_feeds_are_counted_without_joins(spark, small_dir, check):
     text = _physical(check(read_feeds(spark, small_dir)))
     assert "Join" not in text and "Sort" not in text
