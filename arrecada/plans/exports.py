@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrecada.plans import curves, reports
 from arrecada.plans.fact import WAREHOUSE_CTES_SQL, build_dimensions, debt_fact
-from arrecada.session import fresh_path
+from arrecada.session import fresh_path, stored
 from arrecada.sources.csv import read_feed_csv, write_feed_csv
 from arrecada.sources.feeds import FEED_NAMES, Feeds
 
@@ -18,22 +21,31 @@ MAX_ROWS_PER_FILE = 5_000_000
 
 def flat_debt_rows(spark: SparkSession, feeds: Feeds) -> DataFrame:
     """Every fact row with its type, status, debtor and registration date."""
+    fact, names = _fact_and_names(spark, feeds)
+    return names(fact)
+
+
+def _fact_and_names(spark: SparkSession, feeds: Feeds) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The fact with its debtors, and the function that adds the names from the short dimensions."""
     dims = build_dimensions(spark, feeds, debtors=True, calendar=True)
-    fact = debt_fact(spark, feeds, dims)
+    dims = replace(dims, debtors=stored(dims.debtors, "debtors"))
     debtors = dims.debtors.select("id_devedor_sk", F.col("nome").alias("nome_devedor"),
                                   "tipo_pessoa", "documento")
     days = F.broadcast(dims.calendar.select(
         F.col("id_tempo_sk").alias("id_tempo_cadastro_sk"),
         F.col("data_completa").alias("data_cadastro")))  # bounded by the year range
-    return (fact
-            .join(dims.types.select("id_natureza_sk", "nome_natureza"), "id_natureza_sk", "left")
-            .join(dims.statuses.select("id_situacao_sk", "nome_situacao"), "id_situacao_sk", "left")
-            .join(debtors, "id_devedor_sk", "left")
-            .join(days, "id_tempo_cadastro_sk", "left")
-            .select("id_divida_ativa", "num_cda_nk", "ano_inscricao", "valor_saldo",
-                    "prob_recuperacao", "flag_saldo_negativo", "cod_fase_cobranca",
-                    "nome_natureza", "nome_situacao", "nome_devedor", "tipo_pessoa",
-                    "documento", "data_cadastro"))
+
+    def names(rows: DataFrame) -> DataFrame:
+        return (rows
+                .join(dims.types.select("id_natureza_sk", "nome_natureza"), "id_natureza_sk", "left")
+                .join(dims.statuses.select("id_situacao_sk", "nome_situacao"), "id_situacao_sk", "left")
+                .join(days, "id_tempo_cadastro_sk", "left")
+                .select("id_divida_ativa", "num_cda_nk", "ano_inscricao", "valor_saldo",
+                        "prob_recuperacao", "flag_saldo_negativo", "cod_fase_cobranca",
+                        "nome_natureza", "nome_situacao", "nome_devedor", "tipo_pessoa",
+                        "documento", "data_cadastro"))
+
+    return debt_fact(spark, feeds, dims).join(debtors, "id_devedor_sk", "left").drop("id_devedor_sk"), names
 
 
 def flat_debt_export(spark: SparkSession, feeds: Feeds, target: str | None = None) -> DataFrame:
@@ -41,15 +53,16 @@ def flat_debt_export(spark: SparkSession, feeds: Feeds, target: str | None = Non
 
     A year is written by one task for every ``MAX_ROWS_PER_FILE`` of its debts,
     so small years fill one file and large ones many full files.  Readers
-    filtering on a year read only its folder.
+    filtering on a year read only its folder.  Rows are dealt out by year
+    before the names of types and statuses make them long.
     """
     target = target or fresh_path(spark, "flat_debt")
-    rows = flat_debt_rows(spark, feeds)
+    fact, names = _fact_and_names(spark, feeds)
     years = feeds.debts.groupBy(F.col("anoInscricao").alias("_year")).agg(
         F.ceil(F.count(F.lit(1)) / MAX_ROWS_PER_FILE).alias("_files"))
-    spread = rows.join(years, F.col("ano_inscricao").eqNullSafe(F.col("_year")), "left")
-    (spread.repartition("ano_inscricao", F.pmod(F.xxhash64("id_divida_ativa"), F.col("_files")))
-     .select(*rows.columns).write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
+    spread = fact.join(F.broadcast(years), F.col("ano_inscricao").eqNullSafe(F.col("_year")), "left")
+    rows = names(spread.repartition("ano_inscricao", F.pmod(F.xxhash64("id_divida_ativa"), F.col("_files"))))
+    (rows.write.mode("errorifexists").option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
      .partitionBy("ano_inscricao").parquet(target))
     written = spark.read.parquet(target)
     return written.select(*rows.columns)

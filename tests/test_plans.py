@@ -49,3 +49,9 @@ def test_typed_names_are_never_sent_to_every_task(spark, small_dir):
 def test_certificates_of_all_feeds_are_counted_without_joins(spark, small_dir, check):
     text = _physical(check(read_feeds(spark, small_dir)))
     assert "Join" not in text and "Sort" not in text
+
+
+def test_the_fact_is_read_back_and_not_built_again(spark, small_dir):
+    built = fact.debt_fact(spark, read_feeds(spark, small_dir))
+    plan = built._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
