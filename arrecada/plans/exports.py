@@ -108,7 +108,7 @@ def feed_csv_ingest(spark: SparkSession, feeds: Feeds, target: str | None = None
         source = getattr(feeds, name)
         reversed_cols = list(reversed(source.columns))
         write_feed_csv(source.select(*reversed_cols), f"{target}/{name}")
-        back = read_feed_csv(spark, f"{target}/{name}", name)
+        back = read_feed_csv(spark, f"{target}/{name}", name, store=False)
         expected = source.select([F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
                                   if dict(source.dtypes)[c] == "string" else F.col(c)
                                   for c in source.columns])
