@@ -20,6 +20,7 @@ from arrecada.functions.dates import parse_date_text
 from arrecada.functions.money import MONEY, to_cents
 from arrecada.operators.numbering import exclusive_prefix_sum
 from arrecada.plans.versions import latest_by_status_date
+from arrecada.session import stored
 from arrecada.sources.feeds import Feeds
 
 #: Sorts a null person after all others.
@@ -74,7 +75,7 @@ def balance_split_among_debtors(feeds: Feeds, shares: DataFrame) -> DataFrame:
     balances = valor.where(F.col("valor").isNotNull())
     persons = liable_persons(feeds, shares)
     totals = persons.groupBy("numCDA").agg(F.sum("weight").cast("decimal(18,0)").alias("total"))
-    owed = balances.join(totals, "numCDA", "left")
+    owed = stored(balances.join(totals, "numCDA", "left"), "balances-owed")
     nobody = owed.where(F.col("total").isNull()).select(
         "numCDA", F.lit(None).cast("long").alias("idPessoa"), "valor")
 
@@ -84,7 +85,7 @@ def balance_split_among_debtors(feeds: Feeds, shares: DataFrame) -> DataFrame:
              .select("numCDA", "idPessoa", "valor", "total", F.expr("exact div total").alias("whole"),
                      (F.col("exact") % F.col("total")).alias("cut")))
     part = (F.col("whole") + F.col("extra")).cast("decimal(18,0)") * F.signum("valor").cast("int") / 100
-    split = _with_leftover_cents(parts).select("numCDA", "idPessoa", part.cast(MONEY).alias("valor"))
+    split = _with_leftover_cents(stored(parts, "parts-owed")).select("numCDA", "idPessoa", part.cast(MONEY).alias("valor"))
     return split.unionByName(nobody)
 
 

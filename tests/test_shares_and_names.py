@@ -88,3 +88,8 @@ def test_date_layouts_are_found_per_column(spark):
     assert rows_of(read) == [("2020-04-03", "2020-04-03", "2020-12-31"), ("2021-12-25", None, "2020-01-02"),
                              (None, None, None), (None, "2020-04-05", None)]
     assert dates.found_layouts(rows.where("false"), ["a"]) == {"a": "YYYY-MM-DD"}
+
+
+def test_balances_and_parts_are_worked_out_once(spark, small_dir):
+    plan = jobs.balance_split_among_debtors(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "DatSituacao" not in plan and "areaUnidade" not in plan
