@@ -281,3 +281,10 @@ def test_certificates_with_many_lines_are_joined_in_pieces(spark):
     assert [tuple(r) for r in split.collect()] == [(1, 3, 3)]
     links = fact._in_pieces(feeds.debtor_links, split, "_l_piece", "file_line")
     assert links.select("numCDA", "_s_piece", "_l_piece").distinct().count() > 6
+
+
+def test_certificates_are_counted_one_by_one_only_where_many_lines_meet(spark, monkeypatch):
+    feeds = make_feeds(spark, recovery_scores=[(i, 0.5, i) for i in range(200)],
+                       debtor_links=[(i, 7, i) for i in range(200)])
+    monkeypatch.setattr(fact, "certificate_feed_counts", lambda _: pytest.fail("every certificate was counted"))
+    assert fact._split_certificates(feeds, 200, 20) is None

@@ -360,3 +360,12 @@ def test_command_line_search_and_lookup(spark, small_dir):
     found = os.path.join(_scratch(), "debtor")
     assert main(["debtor", small_dir, "--numCDA", "1000000000004", "--out", found]) == 0
     assert spark.read.parquet(found).count() <= 1
+
+
+@pytest.mark.parametrize("members,joins", [((1, 2, 3), 0), ((1, 3), 1)])
+def test_keys_without_gaps_are_audited_without_a_join(spark, members, joins):
+    facts = spark.createDataFrame([(1,), (2,), (3,), (4,), (None,)], "fk int")
+    members = spark.createDataFrame([(m,) for m in members], "pk int")
+    found = warehouse._reference_rules(facts, {"ref": (members, "fk", "pk", False)})
+    assert found.first()["violations"] == 1 + joins
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == joins
